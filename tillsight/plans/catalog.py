@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tillsight.plans import data, explore
+from tillsight.plans import data, explore, segmentation
 from tillsight.plans import reference_sql as sql
 
 JOBS = {
@@ -34,6 +34,29 @@ JOBS = {
     "product_listing": explore.product_listing,
     "approx_feature_quantiles": explore.approx_feature_quantiles,
     "approx_price_cap": explore.approx_price_cap,
+    "standardized_features": segmentation.standardized_features,
+    "pca_loadings": segmentation.pca_loadings,
+    "pca_variance": segmentation.pca_variance,
+    "pca_scores": segmentation.pca_scores,
+    "biplot_vectors": segmentation.biplot_vectors,
+    "pc1_extremes": segmentation.pc1_extremes,
+    "pc1_histogram": segmentation.pc1_histogram,
+    "pc1_tail_quantiles": segmentation.pc1_tail_quantiles,
+    "kmeans_segments": segmentation.kmeans_segments,
+    "elbow_sweep": segmentation.elbow_sweep,
+    "segment_label_map": segmentation.segment_label_map,
+    "cluster_assignments": segmentation.cluster_assignments,
+    "labelled_features": segmentation.labelled_features,
+    "segment_centroids": segmentation.segment_centroids,
+    "segment_sales_lines": segmentation.segment_sales_lines,
+    "segment_daily_revenue": segmentation.segment_daily_revenue,
+    "segment_headline": segmentation.segment_headline,
+    "segment_profile": segmentation.segment_profile,
+    "segment_top_products": segmentation.segment_top_products,
+    "segment_boxplots": segmentation.segment_boxplots,
+    "segment_signature": segmentation.segment_signature,
+    "segment_country_mix": segmentation.segment_country_mix,
+    "persona_summary": segmentation.persona_summary,
 }
 
 # Jobs whose result is fully determined by the input, with an independent SQL statement.

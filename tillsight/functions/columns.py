@@ -57,3 +57,16 @@ def english_weekday(ts) -> Column:
 def weekday_order(ts) -> Column:
     """1 = Monday ... 7 = Sunday."""
     return ((F.dayofweek(col_(ts)) + 5) % 7 + 1).cast("int")
+
+
+def spread(df, *keys):
+    """Hash-partition a small input over at least the cluster's default parallelism.
+
+    Iterative jobs reuse their input many times; a table read as one or two
+    files would otherwise run every pass in one or two tasks.  Larger inputs
+    keep their partitioning.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys) if keys else df.repartition(target)

@@ -24,6 +24,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.columns import spread
+
 _M1 = np.uint64(0xBF58476D1CE4E5B9)
 _M2 = np.uint64(0x94D049BB133111EB)
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
@@ -75,85 +77,92 @@ class RunResult:
     cluster_wcss: np.ndarray = field(default=None)
 
 
-def _members(ids, run: Run, seed: int):
-    if run.resample < 0:
-        return None
-    return in_resample(ids, seed, run.resample)
+class _Group:
+    """All runs with one k: ids, data sets, resamples and a (R, k, d) centroid array."""
 
+    def __init__(self, k: int, runs: list[Run], cents: dict):
+        self.k = k
+        self.runs = runs
+        self.run_ids = np.array([r.run_id for r in runs], dtype=np.int64)
+        self.datasets = np.array([r.dataset for r in runs], dtype=np.int64)
+        self.resamples = np.array([r.resample for r in runs], dtype=np.int64)
+        self.c = np.stack([cents[r.run_id] for r in runs]).astype(np.float64)
 
-def _assign_stats(x: np.ndarray, ids: np.ndarray, runs: list[Run], cents: dict, seed: int):
-    """Per (run, cluster): count, coordinate sums and squared-distance sums for one batch."""
-    out = []
-    by_k = defaultdict(list)
-    for r in runs:
-        by_k[r.k].append(r)
+
+def _batch_stats(x: np.ndarray, ids: np.ndarray, ds: int, groups: list, seed: int, d: int) -> list:
+    """Counts, squared-distance sums and coordinate sums per (run, cluster) for one batch."""
+    frames = []
     xx = np.einsum("ij,ij->i", x, x)
-    for k, group in by_k.items():
-        c = np.stack([cents[r.run_id] for r in group])                 # (R, k, d)
+    member_cache: dict = {}
+    for gi, g in enumerate(groups):
+        sel = np.nonzero(g["datasets"] == ds)[0]
+        if len(sel) == 0:
+            continue
+        k = g["k"]
+        c = g["c"][sel]                                                # (R, k, d)
         cc = np.einsum("rkd,rkd->rk", c, c)
         cross = np.einsum("md,rkd->mrk", x, c)
         dist = np.maximum(xx[:, None, None] - 2 * cross + cc[None, :, :], 0.0)
         lab = np.argmin(dist, axis=2)                                  # (m, R); first index wins ties
         mind = np.take_along_axis(dist, lab[:, :, None], axis=2)[:, :, 0]
         mask = np.ones_like(mind, dtype=bool)
-        for j, r in enumerate(group):
-            m = _members(ids, r, seed)
-            if m is not None:
-                mask[:, j] = m
-        R = len(group)
+        res = g["resamples"][sel]
+        for b in np.unique(res[res >= 0]):
+            if b not in member_cache:
+                member_cache[b] = in_resample(ids, seed, int(b))
+            mask[:, res == b] = member_cache[b][:, None]
+        R = len(sel)
         flat = (lab + k * np.arange(R)[None, :])[mask]
         counts = np.bincount(flat, minlength=R * k)
-        sse = np.bincount(flat, weights=mind[mask], minlength=R * k)
-        sums = np.stack([np.bincount(flat, weights=np.broadcast_to(x[:, d, None], mind.shape)[mask], minlength=R * k)
-                         for d in range(x.shape[1])], axis=1)
-        for j, r in enumerate(group):
-            for q in range(k):
-                i = j * k + q
-                if counts[i]:
-                    out.append((r.run_id, q, int(counts[i]), float(sse[i]), *[float(v) for v in sums[i]]))
-    return out
+        keep = counts > 0
+        cols = {"g": np.full(int(keep.sum()), gi, dtype=np.int32),
+                "ridx": np.repeat(sel, k)[keep].astype(np.int32),
+                "cluster": np.tile(np.arange(k, dtype=np.int32), R)[keep],
+                "n": counts[keep].astype(np.int64),
+                "sse": np.bincount(flat, weights=mind[mask], minlength=R * k)[keep]}
+        for i in range(d):
+            w = np.broadcast_to(x[:, i, None], mind.shape)[mask]
+            cols[f"s{i}"] = np.bincount(flat, weights=w, minlength=R * k)[keep]
+        frames.append(pd.DataFrame(cols))
+    return frames
 
 
 def _stats_schema(d: int) -> str:
-    return "run long, cluster int, n long, sse double, " + ", ".join(f"s{i} double" for i in range(d))
+    return "g int, ridx int, cluster int, n long, sse double, " + ", ".join(f"s{i} double" for i in range(d))
 
 
-def _pass(points: DataFrame, cols: list[str], runs: list[Run], cents: dict, seed: int) -> dict:
-    """One assignment pass for the given runs; returns {run_id: (counts, sums, sse)}."""
+def _pass(points: DataFrame, cols: list[str], groups: list, seed: int) -> list:
+    """One assignment pass; returns per group (counts, sums, sse) arrays of shape (R, k[, d])."""
     d = len(cols)
-    by_ds = defaultdict(list)
-    for r in runs:
-        by_ds[r.dataset].append(r)
+    payload = [{"k": g.k, "datasets": g.datasets, "resamples": g.resamples, "c": g.c} for g in groups]
 
     def step(batches):
         for pdf in batches:
-            rows = []
-            for ds, group in by_ds.items():
-                sel = pdf[pdf["dataset"] == ds]
-                if len(sel) == 0:
-                    continue
-                x = sel[cols].to_numpy(dtype=np.float64)
-                ids = sel["id"].to_numpy(dtype=np.int64)
-                rows.extend(_assign_stats(x, ids, group, cents, seed))
-            if rows:
-                yield pd.DataFrame(rows, columns=["run", "cluster", "n", "sse", *[f"s{i}" for i in range(d)]])
+            dss = pdf["dataset"].to_numpy()
+            for ds in np.unique(dss):
+                sel = dss == ds
+                x = pdf.loc[sel, cols].to_numpy(dtype=np.float64)
+                ids = pdf.loc[sel, "id"].to_numpy(dtype=np.int64)
+                for frame in _batch_stats(x, ids, int(ds), payload, seed, d):
+                    yield frame
 
     part = points.select("id", "dataset", *cols).mapInPandas(step, _stats_schema(d))
-    agg = part.groupBy("run", "cluster").agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"),
-                                             *[F.sum(f"s{i}").alias(f"s{i}") for i in range(d)])
-    res: dict = {}
-    ks = {r.run_id: r.k for r in runs}
-    for row in agg.collect():
-        rid = row["run"]
-        if rid not in res:
-            k = ks[rid]
-            res[rid] = (np.zeros(k), np.zeros((k, d)), np.zeros(k))
-        counts, sums, sse = res[rid]
-        q = row["cluster"]
-        counts[q] = row["n"]
-        sse[q] = row["sse"]
-        sums[q] = [row[f"s{i}"] for i in range(d)]
-    return res
+    agg = part.groupBy("g", "ridx", "cluster").agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"),
+                                                   *[F.sum(f"s{i}").alias(f"s{i}") for i in range(d)])
+    pdf = agg.toPandas()
+    out = []
+    for gi, g in enumerate(groups):
+        R, k = len(g.runs), g.k
+        counts, sse, sums = np.zeros((R, k)), np.zeros((R, k)), np.zeros((R, k, d))
+        sub = pdf[pdf["g"] == gi]
+        if len(sub):
+            r = sub["ridx"].to_numpy()
+            q = sub["cluster"].to_numpy()
+            counts[r, q] = sub["n"].to_numpy()
+            sse[r, q] = sub["sse"].to_numpy()
+            sums[r, q, :] = sub[[f"s{i}" for i in range(d)]].to_numpy()
+        out.append((counts, sums, sse))
+    return out
 
 
 def initial_centroids(points: DataFrame, cols: list[str], runs: list[Run], seed: int) -> dict:
@@ -221,38 +230,44 @@ def lloyd(points: DataFrame, cols: list[str], runs: list[Run], seed: int = 1, ma
     ``points`` has columns ``id`` (long), ``dataset`` (int) and ``cols``.
     Returns the final centroids, WCSS and cluster sizes of every run.
     """
-    cached = points.select("id", "dataset", *cols).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = spread(points.select("id", "dataset", *cols), "dataset", "id").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         cents = dict(init) if init is not None else initial_centroids(cached, cols, runs, seed)
-        live = [r for r in runs if r.run_id in cents]
+        by_k = defaultdict(list)
+        for r in runs:
+            if r.run_id in cents:
+                by_k[r.k].append(r)
+        groups = [_Group(k, rs, cents) for k, rs in sorted(by_k.items())]
         done: dict[int, RunResult] = {}
-        last: dict = {}
-        for it in range(1, max_iter + 1):
-            if not live:
-                break
-            stats = _pass(cached, cols, live, cents, seed)
-            still = []
-            for r in live:
-                counts, sums, sse = stats.get(r.run_id, (np.zeros(r.k), np.zeros((r.k, len(cols))), np.zeros(r.k)))
-                old = cents[r.run_id]
+        it = 0
+        while groups and it < max_iter:
+            it += 1
+            stats = _pass(cached, cols, groups, seed)
+            nxt = []
+            for g, (counts, sums, sse) in zip(groups, stats):
+                old = g.c
                 new = old.copy()
                 nz = counts > 0
-                new[nz] = sums[nz] / counts[nz, None]
-                last[r.run_id] = (counts, sse, it)
-                shift = np.max(np.abs(new - old)) if new.size else 0.0
-                cents[r.run_id] = new
-                if shift <= tol * (1.0 + np.max(np.abs(old))):
-                    done[r.run_id] = RunResult(r, new, float(sse.sum()), counts.astype(np.int64), it, True, sse)
-                else:
-                    still.append(r)
-            live = still
-        if live:
+                new[nz] = sums[nz] / counts[nz][:, None]
+                shift = np.max(np.abs(new - old), axis=(1, 2))
+                scale = 1.0 + np.max(np.abs(old), axis=(1, 2))
+                conv = shift <= tol * scale
+                for j in np.nonzero(conv)[0]:
+                    r = g.runs[j]
+                    done[r.run_id] = RunResult(r, new[j], float(sse[j].sum()), counts[j].astype(np.int64), it, True,
+                                               sse[j])
+                left = np.nonzero(~conv)[0]
+                if len(left):
+                    g2 = _Group(g.k, [g.runs[j] for j in left], {g.runs[j].run_id: new[j] for j in left})
+                    nxt.append(g2)
+            groups = nxt
+        if groups:
             # one more pass so that WCSS and sizes describe the final centroids
-            stats = _pass(cached, cols, live, cents, seed)
-            for r in live:
-                counts, _, sse = stats.get(r.run_id, (np.zeros(r.k), None, np.zeros(r.k)))
-                done[r.run_id] = RunResult(r, cents[r.run_id], float(sse.sum()), counts.astype(np.int64),
-                                           max_iter, False, sse)
+            stats = _pass(cached, cols, groups, seed)
+            for g, (counts, _, sse) in zip(groups, stats):
+                for j, r in enumerate(g.runs):
+                    done[r.run_id] = RunResult(r, g.c[j], float(sse[j].sum()), counts[j].astype(np.int64),
+                                               max_iter, False, sse[j])
         return done
     finally:
         cached.unpersist()

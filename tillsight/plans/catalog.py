@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tillsight.plans import data, explore, segmentation
+from tillsight.plans import data, explore, ingest, model, segmentation, validation
 from tillsight.plans import reference_sql as sql
 
 JOBS = {
@@ -57,6 +57,20 @@ JOBS = {
     "segment_signature": segmentation.segment_signature,
     "segment_country_mix": segmentation.segment_country_mix,
     "persona_summary": segmentation.persona_summary,
+    "silhouette_widths": validation.silhouette_widths,
+    "silhouette_by_k": validation.silhouette_by_k,
+    "silhouette_sampled": validation.silhouette_sampled,
+    "gap_statistic": validation.gap_statistic,
+    "bootstrap_stability_kmeans": validation.bootstrap_stability_kmeans,
+    "stability_bands": validation.stability_bands,
+    "scale_sensitivity": validation.scale_sensitivity,
+    "save_segmentation_model": model.save_segmentation_model,
+    "fit_segmentation": model.fit_segmentation,
+    "score_new_customers": model.score_new_customers,
+    "scoring_agreement": model.scoring_agreement,
+    "ingest_invoice_export": ingest.ingest_invoice_export,
+    "export_quarantine": ingest.export_quarantine,
+    "refresh_customer_features": ingest.refresh_customer_features,
 }
 
 # Jobs whose result is fully determined by the input, with an independent SQL statement.
@@ -86,4 +100,7 @@ REFERENCE_SQL = {
     "revenue_concentration": sql.REVENUE_CONCENTRATION_SQL,
     "top_customer_share": sql.TOP_CUSTOMER_SHARE_SQL,
     "product_listing": sql.PRODUCT_LISTING_SQL,
+    "export_quarantine": sql.EXPORT_QUARANTINE_SQL,
+    "ingest_invoice_export": sql.INGEST_INVOICE_EXPORT_SQL,
+    "refresh_customer_features": sql.REFRESH_CUSTOMER_FEATURES_SQL,
 }

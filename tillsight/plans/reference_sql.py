@@ -7,13 +7,14 @@ the Spark jobs and compare the results; they are written from the job
 definitions, not from the Spark code.
 """
 
-# Cleaning, shared by every statement below: the sales and cancellation stages.
-_STAGES = """
+# Cleaning, shared by every statement below: the sales and cancellation stages
+# over a ``raw_lines`` relation (the invoice lines unless stated otherwise).
+_STAGES_BODY = """
 codes AS (SELECT DISTINCT upper(code) AS code FROM non_product_codes WHERE code IS NOT NULL),
 known AS (
   SELECT InvoiceNo, StockCode, coalesce(Description, 'Unknown Product') AS Description, Quantity,
          InvoiceDate, UnitPrice, CustomerID, Country
-  FROM invoice_lines WHERE CustomerID IS NOT NULL),
+  FROM raw_lines WHERE CustomerID IS NOT NULL),
 distinct_lines AS (SELECT DISTINCT * FROM known),
 products AS (
   SELECT * FROM distinct_lines
@@ -28,8 +29,10 @@ cancellations AS (
   SELECT *, Quantity * UnitPrice AS Amount FROM products WHERE starts_with(InvoiceNo, 'C'))
 """
 
+_STAGES = "\nraw_lines AS (SELECT * FROM invoice_lines)," + _STAGES_BODY
+
 # Customer features on top of the stages.
-_FEATURES = _STAGES + """,
+_FEATURES_BODY = """,
 base AS (
   SELECT CustomerID, count(DISTINCT InvoiceNo) AS Frequency, sum(Amount) AS GrossMonetary,
          CAST(sum(Quantity) AS BIGINT) AS TotalQuantity, count(DISTINCT StockCode) AS UniqueProducts,
@@ -75,6 +78,7 @@ features AS (
          GrossMonetary AS Monetary, ln(1 + GrossMonetary) AS log_Monetary
   FROM assembled CROSS JOIN cap)
 """
+_FEATURES = _STAGES + _FEATURES_BODY
 
 CLEAN_SALES_LINES_SQL = "WITH " + _STAGES + " SELECT * FROM sales"
 
@@ -340,3 +344,49 @@ SELECT StockCode, Description,
        CAST(lines AS BIGINT) AS lines, revenue
 FROM tidy
 """
+
+
+# Parsing of the export rows: typed fields and the first field that fails.
+_EXPORT_PARSED = r"""
+parsed_fields AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(trim(Quantity), '[+-]?[0-9]+') THEN try_cast(trim(Quantity) AS BIGINT) END AS q,
+    CASE WHEN regexp_full_match(trim(UnitPrice), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+         THEN try_cast(trim(UnitPrice) AS DOUBLE) END AS p,
+    CASE WHEN regexp_full_match(trim(InvoiceDate), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}')
+         THEN try_strptime(trim(InvoiceDate), '%m/%d/%Y %H:%M') END AS d,
+    trim(CustomerId) AS c,
+    CASE WHEN regexp_full_match(trim(CustomerId), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+         THEN try_cast(trim(CustomerId) AS DOUBLE) END AS cn
+  FROM invoice_export),
+export_checked AS (
+  SELECT *, CASE WHEN q IS NULL THEN 'Quantity' WHEN p IS NULL THEN 'UnitPrice' WHEN d IS NULL THEN 'InvoiceDate'
+                 WHEN NOT (c = '' OR (cn IS NOT NULL AND cn = floor(cn))) THEN 'CustomerId' END AS reason
+  FROM parsed_fields),
+export_lines AS (
+  SELECT InvoiceNo, StockCode, Description, q AS Quantity, d AS InvoiceDate, p AS UnitPrice,
+         CASE WHEN c = '' THEN NULL ELSE CAST(cn AS BIGINT) END AS CustomerID, Country, source_file, exported_at,
+         row_number() OVER (PARTITION BY InvoiceNo, StockCode, Description, q, d, p,
+                                         CASE WHEN c = '' THEN NULL ELSE CAST(cn AS BIGINT) END, Country
+                            ORDER BY exported_at, source_file) AS copy_rank
+  FROM export_checked WHERE reason IS NULL)
+"""
+
+EXPORT_QUARANTINE_SQL = "WITH " + _EXPORT_PARSED + """
+SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerId, Country, source_file,
+       exported_at, reason
+FROM export_checked WHERE reason IS NOT NULL
+"""
+
+INGEST_INVOICE_EXPORT_SQL = "WITH " + _EXPORT_PARSED + """
+SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country, source_file,
+       exported_at
+FROM export_lines WHERE copy_rank = 1
+"""
+
+REFRESH_CUSTOMER_FEATURES_SQL = "WITH " + _EXPORT_PARSED + """,
+raw_lines AS (
+  SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country FROM invoice_lines
+  UNION ALL
+  SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country
+  FROM export_lines WHERE copy_rank = 1),""" + _STAGES_BODY + _FEATURES_BODY + " SELECT * FROM features"

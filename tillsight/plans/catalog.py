@@ -71,6 +71,10 @@ JOBS = {
     "ingest_invoice_export": ingest.ingest_invoice_export,
     "export_quarantine": ingest.export_quarantine,
     "refresh_customer_features": ingest.refresh_customer_features,
+    "loess_trend": explore.loess_trend,
+    "spike_days": explore.spike_days,
+    "spike_invoices": explore.spike_invoices,
+    "spike_products": explore.spike_products,
 }
 
 # Jobs whose result is fully determined by the input, with an independent SQL statement.
@@ -103,4 +107,8 @@ REFERENCE_SQL = {
     "export_quarantine": sql.EXPORT_QUARANTINE_SQL,
     "ingest_invoice_export": sql.INGEST_INVOICE_EXPORT_SQL,
     "refresh_customer_features": sql.REFRESH_CUSTOMER_FEATURES_SQL,
+    "loess_trend": sql.LOESS_TREND_SQL,
+    "spike_days": sql.SPIKE_DAYS_SQL,
+    "spike_invoices": sql.SPIKE_INVOICES_SQL,
+    "spike_products": sql.SPIKE_PRODUCTS_SQL,
 }

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import explore as ex
+from tillsight.operators import trend as tr
 from tillsight.plans.workspace import Workspace
 
 HISTOGRAM_FEATURES = ("Recency", "Frequency", "GrossMonetary", "log_Recency", "log_Frequency", "log_NetMonetary")
@@ -88,3 +89,30 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_price_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based winsorising cap and the exact number of customers above it."""
     return ex.approx_price_cap(Workspace.of(spark, data_dir).features())
+
+
+def trend_table(ws: Workspace) -> DataFrame:
+    return ws.stage("loess_trend", lambda: tr.daily_trend(daily_revenue(ws.spark, ws.data_dir), 0.2))
+
+
+def loess_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue with a local quadratic trend (span 0.2) and the residual."""
+    return trend_table(Workspace.of(spark, data_dir))
+
+
+def spike_days(spark: SparkSession, data_dir: str, n: int = 6) -> DataFrame:
+    """The days whose revenue lies furthest above the trend."""
+    ws = Workspace.of(spark, data_dir)
+    return ws.stage("spike_days", lambda: tr.spike_days(trend_table(ws), n))
+
+
+def spike_invoices(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The largest invoices on the spike days."""
+    ws = Workspace.of(spark, data_dir)
+    return tr.spike_invoices(ws.sales(), spike_days(spark, data_dir), n)
+
+
+def spike_products(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame:
+    """The products with the most revenue on the spike days."""
+    ws = Workspace.of(spark, data_dir)
+    return tr.spike_products(ws.sales(), spike_days(spark, data_dir), n)

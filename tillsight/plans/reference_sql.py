@@ -390,3 +390,52 @@ raw_lines AS (
   UNION ALL
   SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country
   FROM export_lines WHERE copy_rank = 1),""" + _STAGES_BODY + _FEATURES_BODY + " SELECT * FROM features"
+
+# Local quadratic trend of daily revenue: q nearest days, tricube weights,
+# closed-form weighted least squares at each day.
+_LOESS = "WITH " + _STAGES + """,
+daily AS (SELECT "Date", sum(Amount) AS revenue, count(DISTINCT InvoiceNo) AS invoices FROM sales GROUP BY "Date"),
+pts AS (SELECT *, CAST(date_diff('day', DATE '1970-01-01', "Date") AS DOUBLE) AS x,
+               count(*) OVER () AS n FROM daily),
+qs AS (SELECT *, greatest(floor(n * 0.2), 1) AS q FROM pts),
+pairs AS (SELECT t."Date", t.x AS x0, t.q, p.x AS xi, p.revenue AS yi, abs(p.x - t.x) AS d,
+                 row_number() OVER (PARTITION BY t."Date" ORDER BY abs(p.x - t.x), p.x) AS r
+          FROM qs t JOIN qs p ON true),
+bw AS (SELECT "Date", d AS h FROM pairs WHERE r = q),
+wts AS (SELECT p."Date", CASE WHEN p.d < b.h THEN pow(1 - pow(p.d / b.h, 3), 3) ELSE 0 END AS w,
+               (p.xi - p.x0) / b.h AS u, p.yi FROM pairs p JOIN bw b USING ("Date")),
+m AS (SELECT "Date", sum(w) AS s0, sum(w * u) AS s1, sum(w * u * u) AS s2, sum(w * pow(u, 3)) AS s3,
+             sum(w * pow(u, 4)) AS s4, sum(w * yi) AS r0, sum(w * u * yi) AS r1, sum(w * u * u * yi) AS r2
+      FROM wts GROUP BY "Date"),
+dets AS (SELECT "Date", s0, r0,
+           s0 * (s2 * s4 - s3 * s3) - s1 * (s1 * s4 - s3 * s2) + s2 * (s1 * s3 - s2 * s2) AS det2,
+           r0 * (s2 * s4 - s3 * s3) - s1 * (r1 * s4 - s3 * r2) + s2 * (r1 * s3 - s2 * r2) AS num2,
+           s0 * s2 - s1 * s1 AS det1, r0 * s2 - r1 * s1 AS num1 FROM m),
+fit AS (SELECT "Date", CASE WHEN abs(det2) > 1e-9 * pow(s0, 3) THEN num2 / det2
+                            WHEN abs(det1) > 1e-9 * pow(s0, 2) THEN num1 / det1 ELSE r0 / s0 END AS trend FROM dets),
+trend AS (SELECT d."Date", d.revenue, d.invoices, f.trend, d.revenue - f.trend AS resid
+          FROM daily d JOIN fit f USING ("Date")),
+spikes AS (SELECT CAST(row_number() OVER (ORDER BY resid DESC, "Date") AS INTEGER) AS spike_rank, "Date", revenue,
+                  trend, resid FROM trend ORDER BY resid DESC, "Date" LIMIT 6)
+"""
+
+LOESS_TREND_SQL = _LOESS + " SELECT * FROM trend"
+
+SPIKE_DAYS_SQL = _LOESS + " SELECT * FROM spikes"
+
+SPIKE_INVOICES_SQL = _LOESS + """,
+per AS (SELECT "Date", InvoiceNo, CustomerID, Country, sum(Amount) AS invoice_revenue, count(*) AS line_items
+        FROM sales WHERE "Date" IN (SELECT "Date" FROM spikes) GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY invoice_revenue DESC, "Date", InvoiceNo, CustomerID, Country) AS INTEGER)
+       AS inv_rank, "Date", InvoiceNo, CustomerID, Country, invoice_revenue, line_items
+FROM per ORDER BY invoice_revenue DESC, "Date", InvoiceNo, CustomerID, Country LIMIT 10
+"""
+
+SPIKE_PRODUCTS_SQL = _LOESS + """,
+per AS (SELECT StockCode, Description, sum(Amount) AS revenue, CAST(sum(Quantity) AS BIGINT) AS quantity,
+               count(DISTINCT InvoiceNo) AS invoices
+        FROM sales WHERE "Date" IN (SELECT "Date" FROM spikes) GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, StockCode NULLS LAST, Description) AS INTEGER) AS prod_rank,
+       StockCode, Description, revenue, quantity, invoices
+FROM per ORDER BY revenue DESC, StockCode NULLS LAST, Description LIMIT 8
+"""

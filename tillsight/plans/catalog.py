@@ -75,6 +75,11 @@ JOBS = {
     "spike_days": explore.spike_days,
     "spike_invoices": explore.spike_invoices,
     "spike_products": explore.spike_products,
+    "hierarchical_segments": validation.hierarchical_segments,
+    "kmeans_ward_agreement": validation.kmeans_ward_agreement,
+    "bootstrap_stability_ward": validation.bootstrap_stability_ward,
+    "surrogate_tree": segmentation.surrogate_tree,
+    "surrogate_tree_accuracy": segmentation.surrogate_tree_accuracy,
 }
 
 # Jobs whose result is fully determined by the input, with an independent SQL statement.

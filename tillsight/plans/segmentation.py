@@ -245,3 +245,34 @@ def persona_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def centroid_array(ws: Workspace) -> np.ndarray:
     return segmentation_fit(ws)[ws.params.k].centroids
+
+
+# ---- surrogate tree -----------------------------------------------------------
+
+def surrogate(ws: Workspace):
+    from tillsight.operators import tree as tr
+    return ws.value("surrogate_tree", lambda: tr.fit_tree(labelled(ws), "cluster", seed=ws.params.seed))
+
+
+def surrogate_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaf rules of a shallow Gini tree explaining the segment letters from seven raw features."""
+    from tillsight.operators import tree as tr
+    ws = Workspace.of(spark, data_dir)
+    root, classes = surrogate(ws)
+    rows = tr.leaf_rules(root, classes, tr.TREE_FEATURES)
+    schema = "leaf int, rule string, depth int, predicted string, n bigint, " + ", ".join(
+        f"n_{c} bigint" for c in classes)
+    return spark.createDataFrame(rows, schema)
+
+
+def surrogate_tree_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-sample confusion counts and accuracy of the surrogate tree over every customer."""
+    from tillsight.operators import tree as tr
+    ws = Workspace.of(spark, data_dir)
+    root, classes = surrogate(ws)
+    scored = labelled(ws).select(tr.predict_column(root, classes, tr.TREE_FEATURES).alias("predicted"),
+                                 F.col("cluster").alias("actual"))
+    table = scored.groupBy("predicted", "actual").agg(F.count(F.lit(1)).alias("n"))
+    acc = scored.agg((F.count_if(F.col("predicted") == F.col("actual")) / F.count(F.lit(1))).alias("accuracy"))
+    return (table.withColumn("_k", F.lit(1)).join(F.broadcast(acc.withColumn("_k", F.lit(1))), "_k")
+            .select("predicted", "actual", F.col("n").cast("long"), "accuracy"))

@@ -24,6 +24,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.session import ship_package
+
 from tillsight.functions.columns import spread
 
 _M1 = np.uint64(0xBF58476D1CE4E5B9)
@@ -173,6 +175,7 @@ def initial_centroids(points: DataFrame, cols: list[str], runs: list[Run], seed:
     per task and then per group in Spark, and at most k_max points per group
     reach the driver.
     """
+    ship_package(points.sparkSession)
     groups = defaultdict(list)
     for r in runs:
         groups[(r.dataset, r.resample, r.start)].append(r)
@@ -230,6 +233,7 @@ def lloyd(points: DataFrame, cols: list[str], runs: list[Run], seed: int = 1, ma
     ``points`` has columns ``id`` (long), ``dataset`` (int) and ``cols``.
     Returns the final centroids, WCSS and cluster sizes of every run.
     """
+    ship_package(points.sparkSession)
     cached = spread(points.select("id", "dataset", *cols), "dataset", "id").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         cents = dict(init) if init is not None else initial_centroids(cached, cols, runs, seed)

@@ -80,6 +80,7 @@ JOBS = {
     "bootstrap_stability_ward": validation.bootstrap_stability_ward,
     "surrogate_tree": segmentation.surrogate_tree,
     "surrogate_tree_accuracy": segmentation.surrogate_tree_accuracy,
+    "validate_segment_outputs": segmentation.validate_segment_outputs,
 }
 
 # Jobs whose result is fully determined by the input, with an independent SQL statement.

@@ -276,3 +276,10 @@ def surrogate_tree_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     acc = scored.agg((F.count_if(F.col("predicted") == F.col("actual")) / F.count(F.lit(1))).alias("accuracy"))
     return (table.withColumn("_k", F.lit(1)).join(F.broadcast(acc.withColumn("_k", F.lit(1))), "_k")
             .select("predicted", "actual", F.col("n").cast("long"), "accuracy"))
+
+
+def validate_segment_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations per rule of the PC score and assignment tables; raises when any is non-zero."""
+    ws = Workspace.of(spark, data_dir)
+    rules = quality.validate_segment_outputs(scores(ws), assignments(ws), ws.features(), ws.params.k)
+    return quality.raise_on_violations(rules, "segment outputs")

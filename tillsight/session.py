@@ -71,3 +71,27 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path) if not path.startswith("/") else path
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per Spark context).
+
+    Jobs that run NumPy inside tasks (``mapInPandas``) pickle functions of
+    this package by reference, so the workers must be able to import it.
+    The package is zipped on the driver and distributed with ``addPyFile``,
+    the same mechanism as ``--py-files``.
+    """
+    import shutil
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="tillsight-code-")
+    archive = shutil.make_archive(os.path.join(out_dir, "tillsight"), "zip", os.path.dirname(pkg_dir),
+                                  os.path.basename(pkg_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)

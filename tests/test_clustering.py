@@ -44,7 +44,9 @@ def blob_points(spark):
     return x, truth, spark.createDataFrame(pdf)
 
 
-def test_kmeans_recovers_blobs_and_matches_numpy(blob_points):
+@pytest.mark.parametrize("direct", [True, False])
+def test_kmeans_recovers_blobs_and_matches_numpy(blob_points, direct, monkeypatch):
+    monkeypatch.setattr(km, "DIRECT_COLLECT_ROWS", 10**9 if direct else 0)
     x, truth, df = blob_points
     cols = ["PC1", "PC2", "PC3"]
     res = km.lloyd(df, cols, km.make_runs([2, 3, 4], 10), seed=1)

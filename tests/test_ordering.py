@@ -7,6 +7,12 @@ import pytest
 from tillsight.operators import ordering
 
 
+@pytest.fixture(params=["in_task", "distributed"])
+def path(request, monkeypatch):
+    monkeypatch.setattr(ordering, "IN_TASK_LIMIT", 2_000_000 if request.param == "in_task" else 0)
+    return request.param
+
+
 @pytest.fixture(scope="module")
 def values(spark):
     rng = np.random.default_rng(7)
@@ -18,7 +24,7 @@ def values(spark):
     return pdf, df.unionByName(extra)
 
 
-def test_exact_quantiles_match_numpy(values):
+def test_exact_quantiles_match_numpy(values, path):
     pdf, df = values
     probs = [0.0, 0.25, 0.5, 0.9, 0.99, 1.0]
     got = ordering.exact_quantiles(df, "v", probs, ["g"], tiebreak=["id"]).collect()
@@ -28,7 +34,7 @@ def test_exact_quantiles_match_numpy(values):
         assert r["n"] == (pdf.g == r["g"]).sum()
 
 
-def test_positions_and_running_sums(values):
+def test_positions_and_running_sums(values, path):
     pdf, df = values
     clean = df.where("v IS NOT NULL AND NOT isnan(v)")
     from pyspark.sql import functions as F
@@ -42,7 +48,7 @@ def test_positions_and_running_sums(values):
     assert np.allclose(m.cum_v, m.cum_v_ref)
 
 
-def test_mid_ranks_match_pandas(values):
+def test_mid_ranks_match_pandas(values, path):
     pdf, df = values
     clean = df.where("v IS NOT NULL AND NOT isnan(v)")
     got = ordering.mid_ranks(clean, "v", ["g"]).toPandas()

@@ -32,6 +32,8 @@ _M1 = np.uint64(0xBF58476D1CE4E5B9)
 _M2 = np.uint64(0x94D049BB133111EB)
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
 INCLUSION = 1.0 - np.exp(-1.0)   # chance that a point is drawn at least once in n draws
+# Partial (run, cluster) rows per pass below which they are summed on the driver.
+DIRECT_COLLECT_ROWS = 200_000
 
 
 def mix64(x: np.ndarray) -> np.ndarray:
@@ -149,9 +151,15 @@ def _pass(points: DataFrame, cols: list[str], groups: list, seed: int) -> list:
                     yield frame
 
     part = points.select("id", "dataset", *cols).mapInPandas(step, _stats_schema(d))
-    agg = part.groupBy("g", "ridx", "cluster").agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"),
-                                                   *[F.sum(f"s{i}").alias(f"s{i}") for i in range(d)])
-    pdf = agg.toPandas()
+    slots = sum(len(g.runs) * g.k for g in groups) * max(points.rdd.getNumPartitions(), 1)
+    if slots <= DIRECT_COLLECT_ROWS:
+        # few partial rows: add them up on the driver and skip a shuffle stage
+        raw = part.toPandas()
+        pdf = raw.groupby(["g", "ridx", "cluster"], as_index=False).sum() if len(raw) else raw
+    else:
+        agg = part.groupBy("g", "ridx", "cluster").agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"),
+                                                       *[F.sum(f"s{i}").alias(f"s{i}") for i in range(d)])
+        pdf = agg.toPandas()
     out = []
     for gi, g in enumerate(groups):
         R, k = len(g.runs), g.k

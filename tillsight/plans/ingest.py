@@ -18,16 +18,19 @@ def append_lines(spark: SparkSession, parsed: DataFrame, table_path: str,
                  base_lines: DataFrame | None = None) -> int:
     """Append lines that are in neither ``table_path`` nor ``base_lines``; returns rows added.
 
-    ``base_lines`` is read only over the InvoiceDate range of the new lines,
-    which the Parquet reader prunes by row-group statistics.
+    Against the large ``base_lines`` only the invoice-number column is
+    shuffled; full lines are compared just for invoices found in both.
     """
     existing = spark.read.parquet(table_path) if _exists(spark, table_path) else None
     fresh = exp.new_lines(parsed, existing)
     if base_lines is not None:
-        rng = parsed.agg(F.min("InvoiceDate").alias("lo"), F.max("InvoiceDate").alias("hi")).first()
-        if rng["lo"] is not None:
-            window = base_lines.where(F.col("InvoiceDate").between(rng["lo"], rng["hi"]))
-            fresh = exp.new_lines(fresh, window)
+        # only invoices present in both sources can hold a repeated line: find
+        # them on the invoice number alone, then compare full lines for those
+        invoices = parsed.select("InvoiceNo").distinct()
+        shared = base_lines.select("InvoiceNo").join(invoices, "InvoiceNo", "left_semi").distinct()
+        if shared.limit(1).count():
+            overlap = base_lines.join(shared, "InvoiceNo", "left_semi")
+            fresh = exp.new_lines(fresh, overlap)
     fresh = fresh.persist()
     try:
         added = fresh.count()

@@ -59,6 +59,16 @@ def weekday_order(ts) -> Column:
     return ((F.dayofweek(col_(ts)) + 5) % 7 + 1).cast("int")
 
 
+REPLACEMENT_CHAR = "\ufffd"
+
+
+def tidy_description(c, width: int = 35) -> Column:
+    """Text without U+FFFD replacement characters, cut to ``width`` with '...' when longer."""
+    clean = F.regexp_replace(col_(c), REPLACEMENT_CHAR, "")
+    return F.when(F.char_length(clean) > width,
+                  F.concat(F.substring(clean, 1, width - 3), F.lit("..."))).otherwise(clean)
+
+
 def spread(df, *keys):
     """Hash-partition a small input over at least the cluster's default parallelism.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.config import NON_PRODUCT_CODES, UNKNOWN_PRODUCT
-from tillsight.functions.columns import english_weekday, positive, starts_with_capital_c
+from tillsight.functions.columns import english_weekday, positive, spread, starts_with_capital_c, tidy_description
 from tillsight.sources.schemas import CANCELLATION_COLUMNS, LINE_COLUMNS, SALES_COLUMNS
 
 KIND_SALE = "sale"
@@ -91,6 +91,11 @@ def enrich_lines(sales: DataFrame) -> DataFrame:
             .select(*SALES_COLUMNS))
 
 
+def tidy_descriptions(df: DataFrame, width: int = 35, col: str = "Description") -> DataFrame:
+    """Add ``display``: the description without broken characters, cut to ``width`` for listings."""
+    return df.withColumn("display", tidy_description(col, width))
+
+
 def classify_lines(raw: DataFrame, codes=None) -> DataFrame:
     """Distinct customer lines with their copy count and the step that removes them.
 
@@ -99,6 +104,9 @@ def classify_lines(raw: DataFrame, codes=None) -> DataFrame:
     keyed by all eight columns, with map-side partial counting.
     """
     lines = handle_missing(raw.select(*LINE_COLUMNS))
+    # a scan with fewer splits than cores is hash-spread on the de-duplication
+    # key; the aggregation below then needs no further exchange
+    lines = spread(lines, *LINE_COLUMNS)
     flagged = non_product_flag(lines, codes)
     kind = (F.when(F.col("_non_product"), F.lit(KIND_NON_PRODUCT))
             .when(starts_with_capital_c("InvoiceNo"), F.lit(KIND_CANCELLATION))

@@ -8,11 +8,9 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.columns import is_missing, weekday_order
+from tillsight.functions.columns import is_missing, tidy_description, weekday_order
 from tillsight.operators.ordering import mid_ranks, ordered_positions
 
-REPLACEMENT_CHAR = "�"
-
 CORRELATION_FEATURES = ("Recency", "Frequency", "GrossMonetary", "NetMonetary", "TotalQuantity",
                         "UniqueProducts", "AvgUnitPrice_winsor", "AvgOrderValue", "AvgOrderItems",
                         "TenureDays", "ReturnInvoices", "ReturnRate", "ReturnValueRate")
@@ -225,9 +223,7 @@ def product_listing(sales: DataFrame, width: int = 35) -> DataFrame:
     """Distinct (code, description) pairs with a tidy display text of at most ``width`` characters."""
     per = sales.groupBy("StockCode", "Description").agg(F.count(F.lit(1)).alias("lines"),
                                                          F.sum("Amount").alias("revenue"))
-    clean = F.regexp_replace(F.col("Description"), REPLACEMENT_CHAR, "")
-    display = F.when(F.char_length(clean) > width,
-                     F.concat(F.substring(clean, 1, width - 3), F.lit("..."))).otherwise(clean)
+    display = tidy_description("Description", width)
     return per.select("StockCode", "Description", display.alias("display"), F.col("lines").cast("long"), "revenue")
 
 

@@ -95,16 +95,20 @@ def _correlate(pairs: DataFrame, out_col: str) -> DataFrame:
         .when(F.col("feature_a") == F.col("feature_b"), F.lit(1.0)) \
         .otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.col("cov"), F.col("sx") * F.col("sy")))))
     res = agg.select("feature_a", "feature_b", r.cast("double").alias(out_col), F.col("n").cast("long"))
-    flipped = res.where(F.col("feature_a") != F.col("feature_b")).select(
-        F.col("feature_b").alias("feature_a"), F.col("feature_a").alias("feature_b"), out_col, "n")
-    return res.unionByName(flipped)
+    # both orientations from the one aggregate (the diagonal once)
+    same = F.struct(F.col("feature_a"), F.col("feature_b"), F.col(out_col), F.col("n"))
+    swapped = F.struct(F.col("feature_b").alias("feature_a"), F.col("feature_a").alias("feature_b"),
+                       F.col(out_col), F.col("n"))
+    pairs = F.when(F.col("feature_a") == F.col("feature_b"), F.array(same)).otherwise(F.array(same, swapped))
+    return res.select(F.explode(pairs).alias("p")).select("p.*")
 
 
 def _with_all_pairs(res: DataFrame, features: Sequence[str], out_col: str) -> DataFrame:
     """Pairs without any complete row still get a row (n = 0, NULL coefficient)."""
     spark = res.sparkSession
     grid = spark.createDataFrame([(a, b) for a in features for b in features], "feature_a string, feature_b string")
-    return grid.join(res, ["feature_a", "feature_b"], "left").select(
+    # features x features rows: a bounded grid, broadcast against the result
+    return F.broadcast(grid).join(res, ["feature_a", "feature_b"], "left").select(
         "feature_a", "feature_b", out_col, F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))
 
 

@@ -23,6 +23,7 @@ def _det3(a, b, c, d, e, f, g, h, i):
 def loess(series: DataFrame, x_col: str, y_col: str, span: float = 0.2, keys=()) -> DataFrame:
     """Add ``trend`` and ``resid`` to a series with one row per x (per key)."""
     keys = list(keys)
+    # one row per day: a series is bounded by its calendar span, not by the data
     w_pos = Window.partitionBy(*keys).orderBy(x_col)
     base = (series.withColumn("_x", F.col(x_col).cast("double")).withColumn("_y", F.col(y_col).cast("double"))
             .withColumn("_pos", F.row_number().over(w_pos))

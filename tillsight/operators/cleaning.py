@@ -1,6 +1,6 @@
 """Cleaning of raw invoice lines into the sales and cancellation stages.
 
-The reference order of the steps is: drop lines without a customer, fill a
+The cleaning steps, in order: drop lines without a customer, fill a
 missing description, drop exact duplicates, drop non-product codes, split off
 cancellations, keep positive quantity and price.  Every step after the fill is a
 row-level predicate, so it commutes with de-duplication.  The fused path below
@@ -127,7 +127,7 @@ def cancellations_from_classified(classified: DataFrame) -> DataFrame:
 
 
 def clean_lines(raw: DataFrame, codes=None) -> tuple[DataFrame, DataFrame]:
-    """(sales, cancellations) from raw invoice lines, in the reference step order."""
+    """(sales, cancellations) from raw invoice lines, applying the cleaning steps in order."""
     classified = classify_lines(raw, codes)
     return sales_from_classified(classified), cancellations_from_classified(classified)
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.operators import cleaning
 from tillsight.operators import export as exp
-from tillsight.plans.workspace import Workspace, _exists
+from tillsight.operators import features as feat
+from tillsight.plans.workspace import Workspace, _exists, check_features
 from tillsight.sources.schemas import LINE_COLUMNS
 
 log = logging.getLogger("tillsight")
@@ -70,31 +73,50 @@ def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return ws.stage("export_quarantine", lambda: exp.quarantine(ws.table("invoice_export")))
 
 
-class CombinedWorkspace(Workspace):
-    """Stages over the invoice lines plus the lines appended from the export."""
+# A set of touched customer ids up to this size is broadcast to the scans
+# that pick their lines; a larger set is joined with a shuffle.
+MAX_BROADCAST_IDS = 2_000_000
 
-    def __init__(self, base: Workspace):
-        super().__init__(base.spark, base.data_dir + "#with-export", base.params)
-        self.base = base
-        self.data_dir = base.data_dir
 
-    def raw_lines(self) -> DataFrame:
-        ingested(self.base)
-        appended = self.spark.read.parquet(_appended_path(self.base)).select(*LINE_COLUMNS)
-        return self.base.raw_lines().select(*LINE_COLUMNS).unionByName(appended)
+def _refreshed(ws: Workspace) -> DataFrame:
+    """Customer features over invoice lines plus export lines, as an upsert by CustomerID.
 
-
-def combined(ws: Workspace) -> CombinedWorkspace:
-    return ws.value("combined_workspace", lambda: CombinedWorkspace(ws))
+    Customers with export lines are re-aggregated from all their lines (both
+    sources, de-duplicated together); every other customer keeps the
+    measures already stored for the invoice lines.  The snapshot and the
+    price cap are global, so the cheap customer-grain finishing step runs
+    over all rows.  The line stages are rewritten to match.
+    """
+    def build():
+        ingested(ws)
+        base = ws.measures()
+        appended = ws.spark.read.parquet(_appended_path(ws)).select(*LINE_COLUMNS)
+        touched = appended.where(F.col("CustomerID").isNotNull()).select("CustomerID").distinct()
+        if touched.count() <= MAX_BROADCAST_IDS:
+            touched = F.broadcast(touched)
+        own_lines = ws.raw_lines().select(*LINE_COLUMNS).join(touched, "CustomerID", "left_semi")
+        classified = ws.stage("refresh_touched_lines", lambda: cleaning.classify_lines(
+            own_lines.unionByName(appended), ws.codes()))
+        sales_t = cleaning.sales_from_classified(classified)
+        canc_t = cleaning.cancellations_from_classified(classified)
+        kept = base.join(touched, "CustomerID", "left_anti")
+        merged = ws.stage("refresh_measures",
+                          lambda: kept.unionByName(feat.customer_measures(sales_t, canc_t)))
+        last = merged.agg(F.max("LastPurchase").alias("m")).first()["m"]
+        snapshot = None if last is None else last + dt.timedelta(days=1)
+        cap = feat.price_cap_of(merged, ws.params.winsor_quantile)
+        # line stages of the combined data: untouched customers' lines plus the recomputed ones
+        lines = ws.classified_lines()
+        old = lines.join(touched, "CustomerID", "left_anti")
+        ws.stage("refresh_sales", lambda: cleaning.sales_from_classified(old).unionByName(sales_t))
+        ws.stage("refresh_cancellations",
+                 lambda: cleaning.cancellations_from_classified(old).unionByName(canc_t))
+        return feat.finish_features(merged, snapshot, cap)
+    df = ws.stage("refreshed_customer_features", build)
+    ws.value("refreshed_checked", lambda: check_features(df))
+    return df
 
 
 def refresh_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer features over invoice lines plus parsed export lines, written as the new table.
-
-    The snapshot and the price cap are global, so every customer's recency and
-    capped price may move; the table is rewritten as a whole (an upsert that
-    touches every key) together with the sales and cancellation stages.
-    """
-    ws = Workspace.of(spark, data_dir)
-    cw = combined(ws)
-    return cw.features()
+    """Customer features over invoice lines plus parsed export lines, upserted by CustomerID."""
+    return _refreshed(Workspace.of(spark, data_dir))

@@ -92,3 +92,14 @@ def test_same_result_after_repartition(stages):
     shuffled = raw.repartition(5)
     b = sorted(tuple(r) for r in features.customer_features(*cleaning.clean_lines(shuffled)).collect())
     assert a == b
+
+
+def test_features_do_not_depend_on_the_session_time_zone(spark):
+    raw = spark.createDataFrame(ROWS, INVOICE_LINES)
+    utc = sorted(tuple(r) for r in features.customer_features(*cleaning.clean_lines(raw)).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = sorted(tuple(r) for r in features.customer_features(*cleaning.clean_lines(raw)).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc

@@ -27,6 +27,13 @@ def positive(c) -> Column:
     return (c > 0) & ~F.isnan(c.cast("double"))
 
 
+def ntz_literal(value) -> Column:
+    """A naive datetime as a TIMESTAMP_NTZ literal, independent of any time zone setting."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def whole_days(start, end) -> Column:
     """Whole 24-hour periods from ``start`` to ``end`` (floored, not midnights)."""
     return F.timestamp_diff("DAY", col_(start), col_(end)).cast("long")

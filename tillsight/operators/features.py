@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.columns import safe_ratio, signed_log1p, whole_days
+from tillsight.functions.columns import ntz_literal, safe_ratio, signed_log1p, whole_days
 from tillsight.operators.ordering import exact_quantile_values
 from tillsight.sources.schemas import FEATURE_COLUMNS
 
@@ -72,7 +72,7 @@ def customer_measures(sales: DataFrame, cancellations: DataFrame) -> DataFrame:
 
 def finish_features(measures: DataFrame, snapshot, price_cap: float) -> DataFrame:
     """Add the snapshot- and cap-dependent columns and the logs; 29 columns in order."""
-    snap = F.lit(snapshot).cast("timestamp_ntz")
+    snap = ntz_literal(snapshot)
     df = (measures
           .withColumn("Recency", whole_days("LastPurchase", snap))
           .withColumn("TenureDays", whole_days("FirstPurchase", "LastPurchase"))

@@ -27,6 +27,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.functions.columns import ntz_literal
 from tillsight.operators import cleaning
 from tillsight.operators import export as exp
 from tillsight.operators import features as feat
@@ -70,7 +71,8 @@ def _earlier_lines(spark: SparkSession, state: ExportStreamState, epoch: int, lo
     if not _exists(spark, state.lines):
         return None
     lines = spark.read.parquet(state.lines)
-    return lines.where((F.col("batch") != epoch) & F.col("InvoiceDate").between(lo, hi)).select(*LINE_COLUMNS)
+    in_range = F.col("InvoiceDate").between(ntz_literal(lo), ntz_literal(hi))
+    return lines.where((F.col("batch") != epoch) & in_range).select(*LINE_COLUMNS)
 
 
 def ingest_batch(batch: DataFrame, epoch: int, state: ExportStreamState) -> DataFrame:

@@ -6,7 +6,6 @@ PC scores, partition, assignments and labelled features are stage tables.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -243,10 +242,6 @@ def persona_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return sg.persona_summary(labelled(ws), ws.table("segment_personas"))
 
 
-def centroid_array(ws: Workspace) -> np.ndarray:
-    return segmentation_fit(ws)[ws.params.k].centroids
-
-
 # ---- surrogate tree -----------------------------------------------------------
 
 def surrogate(ws: Workspace):

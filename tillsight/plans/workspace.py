@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillsight.config import DEFAULT_PARAMS, SegmentationParams
 from tillsight.operators import cleaning, features as feat
 from tillsight.sources import tables
-from tillsight.sources.schemas import CANCELLATION_COLUMNS, LINE_COLUMNS, SALES_COLUMNS
+from tillsight.sources.schemas import CANCELLATION_COLUMNS, SALES_COLUMNS
 from tillsight.session import run_folder
 
 log = logging.getLogger("tillsight")

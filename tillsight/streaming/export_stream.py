@@ -192,7 +192,3 @@ def daily_revenue(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def customer_features(spark: SparkSession, state_dir: str) -> DataFrame:
     return spark.read.parquet(ExportStreamState(state_dir).features)
-
-
-def late_limit() -> dt.timedelta:
-    return dt.timedelta(days=LATE_DAYS)

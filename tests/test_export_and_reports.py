@@ -74,3 +74,22 @@ def test_histogram_bins_hold_every_value(spark):
     h = explore.histograms(df, ["v"], bins=5).orderBy("bin").collect()
     assert [r["customers"] for r in h] == [2, 2, 2, 2, 3]
     assert h[-1]["upper"] == 10.0 and len(h) == 5
+
+
+def test_approx_quantiles_rank_error_within_bound(spark):
+    rng = np.random.default_rng(9)
+    v = np.concatenate([rng.lognormal(3, 1.5, 4000), np.full(1000, 7.0)])
+    pdf = pd.DataFrame({"CustomerID": np.arange(len(v)), "x": v})
+    df = spark.createDataFrame(pdf).repartition(6)
+    probs = (0.25, 0.5, 0.75, 0.9, 0.99)
+    out = explore.approx_quantiles(df, ["x"], probs).collect()
+    s = np.sort(v)
+    n = len(v)
+    for r in out:
+        assert r["n"] == n
+        assert r["value"] in set(v)                       # a value of the column, not interpolated
+        lo = np.searchsorted(s, r["value"], side="left") + 1
+        hi = np.searchsorted(s, r["value"], side="right")
+        target = r["p"] * n
+        err = 0 if lo <= target <= hi else min(abs(lo - target), abs(hi - target))
+        assert err <= 0.001 * n

@@ -16,8 +16,10 @@ Large groups are never paired up whole.  Documents with the same words are
 represented by one of them.  Then the bands are worked through in steps: in
 each bucket one member of every class found so far is compared with one
 leader, so a group of near copies collapses within a step or two.  A last
-step compares all remaining members of a shared bucket that lie in different
-classes, which leaves no candidate pair of different classes untested.
+step compares the remaining members of a shared bucket that lie in different
+classes.  It leaves out only pairs that cannot be similar enough: shingles that no
+other candidate has count as different in every pair, which bounds the
+similarity from above.
 
 Words are separated by ASCII white space and compared with A-Z in lower case.
 Null and empty texts are equal to each other.  Documents of fewer than five
@@ -30,7 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm import words as w
@@ -134,6 +136,21 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(common >= THRESHOLD * (F.size("_x") + F.size("_y") - common)).select("a", "b").distinct())
 
 
+def _sizes(sets: DataFrame) -> DataFrame:
+    """Per document (``id``): how many distinct shingles it has (``size``), and how many only it has (``lone``)."""
+    holders = (sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+               .agg(F.min("id").alias("id"), F.max("id").alias("last")).where("id = last"))
+    lone = holders.groupBy("id").agg(F.count(F.lit(1)).alias("lone"))
+    return sets.select("id", F.size("shingles").alias("size")).join(lone, "id", "left").fillna(0, ["lone"])
+
+
+def _may_link(size: str, lone: str, other_size: str, other_lone: str) -> Column:
+    """Whether two documents can reach the threshold, given what each of them has alone."""
+    common = F.least(F.col(size) - F.col(lone), F.col(other_size) - F.col(other_lone))
+    either = F.greatest(F.col(size) + F.col(other_lone), F.col(other_size) + F.col(lone))
+    return common >= THRESHOLD * either
+
+
 def near_duplicates(df: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per row: its class (the smallest id in it), the class's size in rows, and whether the row stays.
 
@@ -146,8 +163,8 @@ def near_duplicates(df: DataFrame, id_column: str = "doc_id", text_column: str =
     copies = save_stage(signed.groupBy("same", "same2").agg(F.min("id").alias("label"), F.count(F.lit(1)).alias("n")), "copies")
 
     # One document stands for all with the same words.  Bands hold both its place and its value.
-    lone = signed.join(copies.select(F.col("label").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-    buckets = lone.select("id", F.posexplode("bands").alias("band", "key"))
+    distinct = signed.join(copies.select(F.col("label").alias("id")), "id", "left_semi").dropDuplicates(["id"])
+    buckets = distinct.select("id", F.posexplode("bands").alias("band", "key"))
     shared = buckets.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     buckets = save_stage(buckets.join(shared, ["band", "key"]), "buckets")
     candidates = buckets.select("id").distinct()
@@ -165,13 +182,19 @@ def near_duplicates(df: DataFrame, id_column: str = "doc_id", text_column: str =
                  .distinct())
         labels = _relabel(labels, _linked(pairs, sets))
 
-    placed = save_stage(buckets.join(labels, "id").join(sets.select("id", F.size("shingles").alias("size")), "id"), "open-buckets")
+    placed = buckets.join(labels, "id")
     still = placed.groupBy("band", "key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    rest = placed.join(still.select("band", "key"), ["band", "key"], "left_semi")
-    other = rest.select("band", "key", F.col("id").alias("y"), F.col("label").alias("b"), F.col("size").alias("size_y"))
+    rest = save_stage(placed.join(still.select("band", "key"), ["band", "key"], "left_semi"), "open-buckets")
+    rivals = rest.select("id").distinct()
+    # every document brings all its keys, so that a pair is made only in the first bucket it shares
+    figures = save_stage(_sizes(sets.join(rivals, "id", "left_semi")).where(F.col("size") - F.col("lone") >= THRESHOLD * F.col("size"))
+                         .join(distinct.select("id", "bands"), "id"), "figures")
+    rest = rest.join(figures, "id")
+    other = rest.withColumnsRenamed({"id": "y", "label": "b", "size": "other_size", "lone": "other_lone", "bands": "other_bands"})
+    first_shared = F.array_position(F.zip_with("bands", "other_bands", lambda k, l: k == l), True) == F.col("band") + 1
     pairs = (rest.withColumnsRenamed({"id": "x", "label": "a"}).join(other, ["band", "key"])
-             .where((F.col("a") < F.col("b")) & (F.least("size", "size_y") >= THRESHOLD * F.greatest("size", "size_y")))
-             .select("x", "y", "a", "b").distinct())
+             .where((F.col("a") < F.col("b")) & _may_link("size", "lone", "other_size", "other_lone") & first_shared)
+             .select("x", "y", "a", "b"))
     labels = _relabel(labels, _linked(pairs, sets)).withColumnRenamed("label", "class_id")
 
     joined = copies.join(labels, F.col("label") == F.col("id"), "left").select(

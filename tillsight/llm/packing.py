@@ -20,9 +20,11 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +34,14 @@ from tillsight.session import ship_package
 
 CAPACITY = 1024
 END_OF_TEXT = 2
+# Where byte-level vocabularies cut a text before merging.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+@lru_cache(2)
+def tokenizer(content: bytes) -> tiktoken.Encoding:
+    """An encoder for the content of a vocabulary file, without special tokens."""
+    return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=bpe.vocabulary(content).ranks, special_tokens={})
 
 
 def cut(total: int, capacity: int = CAPACITY) -> list[tuple[int, int]]:
@@ -51,13 +61,12 @@ def token_pieces(df: DataFrame, vocabulary_file: str, capacity: int = CAPACITY,
     content = bpe.read_file(vocabulary_file)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = bpe.vocabulary(content)
+        words = tokenizer(content)
         for batch in batches:
             for first, group in bpe.chunks(batch.column(1).to_pylist()):
-                encoded = words.encode(group)
                 rows, of, ids = [], [], []
-                for i, (low, high) in enumerate(zip([0, *encoded.ends.tolist()], encoded.ends.tolist())):
-                    tokens = np.append(encoded.ids[low:high], np.uint32(end_token)).astype("<u4")
+                for i, text in enumerate(group):
+                    tokens = np.array([*words.encode_ordinary(text), end_token], "<u4")
                     for number, (start, length) in enumerate(cut(len(tokens), capacity)):
                         piece = tokens[start:start + length]
                         rows.append((number, start, length, zlib.crc32(piece)))

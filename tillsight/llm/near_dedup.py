@@ -17,9 +17,9 @@ represented by one of them.  Then the bands are worked through in steps: in
 each bucket one member of every class found so far is compared with one
 leader, so a group of near copies collapses within a step or two.  A last
 step compares the remaining members of a shared bucket that lie in different
-classes.  It leaves out only pairs that cannot be similar enough: shingles that no
-other candidate has count as different in every pair, which bounds the
-similarity from above.
+classes.  It leaves out only pairs that cannot be similar enough: a shingle that
+just one or two candidates have counts as different in every other pair, which
+bounds the similarity from above.
 
 Words are separated by ASCII white space and compared with A-Z in lower case.
 Null and empty texts are equal to each other.  Documents of fewer than five
@@ -136,19 +136,19 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(common >= THRESHOLD * (F.size("_x") + F.size("_y") - common)).select("a", "b").distinct())
 
 
-def _sizes(sets: DataFrame) -> DataFrame:
-    """Per document (``id``): how many distinct shingles it has (``size``), and how many only it has (``lone``)."""
-    holders = (sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
-               .agg(F.min("id").alias("id"), F.max("id").alias("last")).where("id = last"))
-    lone = holders.groupBy("id").agg(F.count(F.lit(1)).alias("lone"))
-    return sets.select("id", F.size("shingles").alias("size")).join(lone, "id", "left").fillna(0, ["lone"])
+def _rare_shingles(sets: DataFrame) -> DataFrame:
+    """The holders (``x`` <= ``y``) of every shingle that only one or two documents have."""
+    return (sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+            .agg(F.min("id").alias("x"), F.max("id").alias("y"), F.count(F.lit(1)).alias("n")).where("n <= 2").select("x", "y"))
 
 
-def _may_link(size: str, lone: str, other_size: str, other_lone: str) -> Column:
-    """Whether two documents can reach the threshold, given what each of them has alone."""
-    common = F.least(F.col(size) - F.col(lone), F.col(other_size) - F.col(other_lone))
-    either = F.greatest(F.col(size) + F.col(other_lone), F.col(other_size) + F.col(lone))
-    return common >= THRESHOLD * either
+def _may_link(shared: Column) -> Column:
+    """Whether two documents can reach the threshold.
+
+    They have at most ``shared`` rare shingles in common, and none of their other rare ones.
+    """
+    common = shared + F.least(F.col("size") - F.col("rare"), F.col("other_size") - F.col("other_rare"))
+    return common >= THRESHOLD * (F.col("size") + F.col("other_size") - common)
 
 
 def near_duplicates(df: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -187,14 +187,23 @@ def near_duplicates(df: DataFrame, id_column: str = "doc_id", text_column: str =
     rest = save_stage(placed.join(still.select("band", "key"), ["band", "key"], "left_semi"), "open-buckets")
     rivals = rest.select("id").distinct()
     # every document brings all its keys, so that a pair is made only in the first bucket it shares
-    figures = save_stage(_sizes(sets.join(rivals, "id", "left_semi")).where(F.col("size") - F.col("lone") >= THRESHOLD * F.col("size"))
-                         .join(distinct.select("id", "bands"), "id"), "figures")
-    rest = rest.join(figures, "id")
-    other = rest.withColumnsRenamed({"id": "y", "label": "b", "size": "other_size", "lone": "other_lone", "bands": "other_bands"})
+    rival_sets = sets.join(rivals, "id", "left_semi")
+    rare = save_stage(_rare_shingles(rival_sets), "rare-shingles")
+    counts = rare.select(F.explode(F.array_distinct(F.array("x", "y"))).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("rare"))
+    figures = save_stage(rival_sets.select("id", F.size("shingles").alias("size")).join(counts, "id", "left").fillna(0, ["rare"])
+                         .join(labels, "id").join(distinct.select("id", "bands"), "id"), "figures")
+    other = figures.withColumnsRenamed({"id": "y", "label": "b", "size": "other_size", "rare": "other_rare", "bands": "other_bands"})
+    one = figures.withColumnsRenamed({"id": "x", "label": "a"})
+    # documents that share a rare shingle are compared as such, all others by what their buckets allow
+    kin = (rare.where("x < y").groupBy("x", "y").agg(F.count(F.lit(1)).alias("shared")).join(one, "x").join(other, "y")
+           .where((F.col("a") != F.col("b")) & _may_link(F.col("shared"))).select("x", "y", "a", "b"))
+    able = F.col("size") - F.col("rare") >= THRESHOLD * F.col("size")
+    placed = rest.select("band", "key", "id").join(figures.where(able), "id")
+    mates = placed.withColumnsRenamed({"id": "y", "label": "b", "size": "other_size", "rare": "other_rare", "bands": "other_bands"})
     first_shared = F.array_position(F.zip_with("bands", "other_bands", lambda k, l: k == l), True) == F.col("band") + 1
-    pairs = (rest.withColumnsRenamed({"id": "x", "label": "a"}).join(other, ["band", "key"])
-             .where((F.col("a") < F.col("b")) & _may_link("size", "lone", "other_size", "other_lone") & first_shared)
-             .select("x", "y", "a", "b"))
+    pairs = (placed.withColumnsRenamed({"id": "x", "label": "a"}).join(mates, ["band", "key"])
+             .where((F.col("a") < F.col("b")) & _may_link(F.lit(0)) & first_shared)
+             .select("x", "y", "a", "b").unionAll(kin))
     labels = _relabel(labels, _linked(pairs, sets)).withColumnRenamed("label", "class_id")
 
     joined = copies.join(labels, F.col("label") == F.col("id"), "left").select(

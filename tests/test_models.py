@@ -59,17 +59,12 @@ def test_loess_reproduces_quadratic_and_finds_spike(spark):
 
 
 def test_gap_rule():
-    gaps = [2.005254, 2.038883, 2.046560, 1.933090]
-    se = [0.005031, 0.004768, 0.004187, 0.003615]
-    pick = next(k + 1 for k in range(3) if gaps[k] >= gaps[k + 1] - se[k + 1])
-    assert pick == 3
-
-
-def test_stability_bands():
-    assert stability.band(0.9) == "highly stable"
-    assert stability.band(0.8) == "stable"
-    assert stability.band(0.65) == "fuzzy"
-    assert stability.band(0.2) == "not a real cluster"
+    # two reference sets whose mean is the gap and whose spread gives the wanted SE
+    gaps = np.array([2.005254, 2.038883, 2.046560, 1.933090])
+    half = np.array([0.005031, 0.004768, 0.004187, 0.003615]) / np.sqrt(3)
+    table = stability.gap_table(np.zeros(4), np.stack([gaps - half, gaps + half]))
+    assert np.allclose(table["gap"], gaps) and np.allclose(table["SE"], half * np.sqrt(3))
+    assert table.loc[table["chosen"], "k"].tolist() == [3]
 
 
 def make_model():

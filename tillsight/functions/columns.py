@@ -87,3 +87,8 @@ def spread(df, *keys):
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target, *keys) if keys else df.repartition(target)
+
+
+def hashed_partitions(spark) -> int:
+    """Partitions for compute-heavy steps over small rows, which Spark would otherwise merge by their bytes."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

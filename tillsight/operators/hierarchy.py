@@ -1,18 +1,14 @@
 """Agglomerative (Ward, complete, average) clustering in two phases.
 
-Spark reduces the points to at most ``m`` weighted micro-clusters: every
-point is its own micro-cluster when a group has no more than ``m`` points
-(the exact case), otherwise points are pooled in grid cells whose width is
-widened until at most ``m`` cells remain (one aggregate per try).  The merge
-tree is then built on those ``m`` summaries with the nearest-neighbour chain
-algorithm and Lance-Williams updates (O(m^2) time and memory, independent of
-the number of rows), cut into k groups, and the cut is joined back to every
-point as a broadcast table of at most ``m`` rows.
-
-Ward merges of micro-clusters are exact given the micro-clusters (the Ward
-distance depends only on sizes and centroids).  Complete and average linkage
-use centroid distances between micro-clusters, an approximation whenever a
-micro-cluster holds more than one point.
+Spark pools the points in grid cells, at most ``m`` of them at every size of
+input.  The merge tree is built on these weighted cells with the
+nearest-neighbour chain algorithm and Lance-Williams updates (O(m^2) time and
+memory, independent of the number of rows), cut into k groups, and the cut
+is joined back to every point as a broadcast table of at most ``m`` rows.
+
+Ward merges of cells are exact given the cells (the Ward distance depends only
+on sizes and centroids).  Complete and average linkage use distances between
+centroids, an approximation where a cell holds more than one point.
 """
 
 from __future__ import annotations
@@ -20,40 +16,55 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.session import ship_package
+
 LINKAGES = ("ward", "complete", "average")
 DEFAULT_M = 4096
 
 
-def micro_clusters(points: DataFrame, cols: Sequence[str], m: int = DEFAULT_M, group_col: str | None = None):
-    """(summary DataFrame, cell expression) with at most ``m`` cells per group.
+def grid_cell(points: DataFrame, cols: Sequence[str], m: int = DEFAULT_M):
+    """The grid cell of a point, as an expression with at most ``m`` distinct values over ``points``."""
+    ext = points.agg(*[F.min(c).alias(f"lo{i}") for i, c in enumerate(cols)],
+                     *[F.max(c).alias(f"hi{i}") for i, c in enumerate(cols)]).first()
+    if ext["lo0"] is None:
+        return F.lit("")
+    span = np.array([max(ext[f"hi{i}"] - ext[f"lo{i}"], 1e-12) for i in range(len(cols))])
+    # a finer grid than m cells over the whole box: most of the box is empty
+    width = float(np.prod(span) / (8 * m)) ** (1.0 / len(cols))
+    while True:
+        cell = F.concat_ws(":", *[F.floor(F.col(c) / F.lit(width)).cast("string") for c in cols])
+        if points.select(cell).distinct().count() <= m:
+            return cell
+        width *= 1.25
+
+
+def summarise(points: DataFrame, cols: Sequence[str], cell, *keys: str) -> DataFrame:
+    """Size ``n`` and centroid ``c0..`` of every cell (per value of ``keys``)."""
+    return points.groupBy(*keys, cell.alias("cell")).agg(
+        F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"c{i}") for i, c in enumerate(cols)])
+
+
+def ward_refits(members: DataFrame, cols: Sequence[str], cell, k: int) -> DataFrame:
+    """Points per (rs, orig, refit): labels ``orig`` against a Ward refit of each resample ``rs``.
 
-    The summary has ``group, cell, n, c0..c{d-1}`` (centroids).  ``cell`` is a
-    string key: the point id in the exact case, the grid cell otherwise.
+    Each resample is one group of at most as many rows as there are cells and labels.
     """
-    cols = list(cols)
-    g = F.col(group_col) if group_col else F.lit(0)
-    sizes = points.groupBy(g.alias("_g")).agg(F.count(F.lit(1)).alias("_n"))
-    biggest = sizes.agg(F.max("_n")).first()[0] or 0
-    if biggest <= m:
-        cell = F.col("id").cast("string")
-    else:
-        ext = points.agg(*[F.min(c).alias(f"lo{i}") for i, c in enumerate(cols)],
-                         *[F.max(c).alias(f"hi{i}") for i, c in enumerate(cols)]).first()
-        span = np.array([max(ext[f"hi{i}"] - ext[f"lo{i}"], 1e-12) for i in range(len(cols))])
-        width = float(np.prod(span) / m) ** (1.0 / len(cols))
-        while True:
-            cell = F.concat_ws(":", *[F.floor(F.col(c) / F.lit(width)).cast("string") for c in cols])
-            per_group = points.groupBy(g.alias("_g"), cell.alias("_c")).count().groupBy("_g").count() \
-                .agg(F.max("count")).first()[0]
-            if per_group <= m:
-                break
-            width *= 1.5
-    summary = points.groupBy(g.alias("group"), cell.alias("cell")).agg(
-        F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"c{i}") for i, c in enumerate(cols)])
-    return summary, cell
+    ship_package(members.sparkSession)
+    centroid = [f"c{i}" for i in range(len(cols))]
+    counts = summarise(members, cols, cell, "rs", "orig")
+
+    def refit(pdf: pd.DataFrame) -> pd.DataFrame:
+        weighted = pdf[centroid].mul(pdf["n"], axis=0).assign(n=pdf["n"], cell=pdf["cell"]).groupby("cell").sum()
+        n = weighted["n"].to_numpy(float)
+        groups = cut(nn_chain(weighted[centroid].to_numpy() / n[:, None], n, "ward"), len(n), k)
+        labels = pd.Series(groups, index=weighted.index)
+        return pdf.assign(refit=pdf["cell"].map(labels)).groupby(["rs", "orig", "refit"], as_index=False)["n"].sum()
+
+    return counts.groupBy("rs").applyInPandas(refit, "rs int, orig int, refit int, n long")
 
 
 def nn_chain(x: np.ndarray, w: np.ndarray, linkage: str) -> np.ndarray:
@@ -65,8 +76,10 @@ def nn_chain(x: np.ndarray, w: np.ndarray, linkage: str) -> np.ndarray:
     n = len(x)
     if n == 1:
         return np.zeros((0, 4))
-    diff = x[:, None, :] - x[None, :, :]
-    d = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
+    d = np.zeros((n, n))
+    for column in x.T:
+        d += (column[:, None] - column[None, :]) ** 2
+    d = np.sqrt(d)
     if linkage == "ward":
         d = d * np.sqrt(2.0 * np.outer(w, w) / (w[:, None] + w[None, :]))
         d = d * d                      # Lance-Williams on squared Ward distances
@@ -149,8 +162,8 @@ def cluster_points(points: DataFrame, cols: Sequence[str], k: int, linkages: Seq
                    m: int = DEFAULT_M) -> DataFrame:
     """(id, <linkage> label 1..k per linkage); groups numbered by first appearance in id order."""
     cols = list(cols)
-    summary, cell = micro_clusters(points, cols, m)
-    rows = summary.orderBy("cell").collect()
+    cell = grid_cell(points, cols, m)
+    rows = summarise(points, cols, cell).orderBy("cell").collect()
     x = np.array([[r[f"c{i}"] for i in range(len(cols))] for r in rows], dtype=float)
     w = np.array([r["n"] for r in rows], dtype=float)
     cells = [r["cell"] for r in rows]
@@ -168,7 +181,6 @@ def cluster_points(points: DataFrame, cols: Sequence[str], k: int, linkages: Seq
     out = joined.select("id", *[F.col(f"_{lk}").alias(f"_{lk}") for lk in linkages])
     for lk in linkages:
         first = out.groupBy(f"_{lk}").agg(F.min("id").alias("_first"))
-        from pyspark.sql import Window
         ranks = first.withColumn(lk, F.row_number().over(Window.orderBy("_first")).cast("int")).drop("_first")
         out = out.join(F.broadcast(ranks), f"_{lk}").drop(f"_{lk}")
     return out.select("id", *linkages)

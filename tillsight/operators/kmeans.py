@@ -21,19 +21,19 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.session import ship_package
 
-from tillsight.functions.columns import spread
+from tillsight.functions.columns import hashed_partitions
 
 _M1 = np.uint64(0xBF58476D1CE4E5B9)
 _M2 = np.uint64(0x94D049BB133111EB)
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
 INCLUSION = 1.0 - np.exp(-1.0)   # chance that a point is drawn at least once in n draws
-# Partial (run, cluster) rows per pass below which they are summed on the driver.
-DIRECT_COLLECT_ROWS = 200_000
+# Distances (points x runs x clusters) that a task computes at a time.
+BLOCK_CELLS = 2_000_000
 
 
 def mix64(x: np.ndarray) -> np.ndarray:
@@ -93,73 +93,67 @@ class _Group:
         self.c = np.stack([cents[r.run_id] for r in runs]).astype(np.float64)
 
 
-def _batch_stats(x: np.ndarray, ids: np.ndarray, ds: int, groups: list, seed: int, d: int) -> list:
-    """Counts, squared-distance sums and coordinate sums per (run, cluster) for one batch."""
-    frames = []
+def _add_batch(totals: list, x: np.ndarray, ids: np.ndarray, ds: int, groups: list, seed: int) -> None:
+    """Add one batch of a data set to the counts, squared distances and coordinate sums per (run, cluster).
+
+    Runs are taken in blocks, so that memory does not grow with their number.
+    """
     xx = np.einsum("ij,ij->i", x, x)
-    member_cache: dict = {}
-    for gi, g in enumerate(groups):
-        sel = np.nonzero(g["datasets"] == ds)[0]
-        if len(sel) == 0:
-            continue
+    members: dict = {}
+    for (counts, sse, sums), g in zip(totals, groups):
         k = g["k"]
-        c = g["c"][sel]                                                # (R, k, d)
-        cc = np.einsum("rkd,rkd->rk", c, c)
-        cross = np.einsum("md,rkd->mrk", x, c)
-        dist = np.maximum(xx[:, None, None] - 2 * cross + cc[None, :, :], 0.0)
-        lab = np.argmin(dist, axis=2)                                  # (m, R); first index wins ties
-        mind = np.take_along_axis(dist, lab[:, :, None], axis=2)[:, :, 0]
-        mask = np.ones_like(mind, dtype=bool)
-        res = g["resamples"][sel]
-        for b in np.unique(res[res >= 0]):
-            if b not in member_cache:
-                member_cache[b] = in_resample(ids, seed, int(b))
-            mask[:, res == b] = member_cache[b][:, None]
-        R = len(sel)
-        flat = (lab + k * np.arange(R)[None, :])[mask]
-        counts = np.bincount(flat, minlength=R * k)
-        keep = counts > 0
-        cols = {"g": np.full(int(keep.sum()), gi, dtype=np.int32),
-                "ridx": np.repeat(sel, k)[keep].astype(np.int32),
-                "cluster": np.tile(np.arange(k, dtype=np.int32), R)[keep],
-                "n": counts[keep].astype(np.int64),
-                "sse": np.bincount(flat, weights=mind[mask], minlength=R * k)[keep]}
-        for i in range(d):
-            w = np.broadcast_to(x[:, i, None], mind.shape)[mask]
-            cols[f"s{i}"] = np.bincount(flat, weights=w, minlength=R * k)[keep]
-        frames.append(pd.DataFrame(cols))
-    return frames
-
-
-def _stats_schema(d: int) -> str:
-    return "g int, ridx int, cluster int, n long, sse double, " + ", ".join(f"s{i} double" for i in range(d))
-
-
-def _pass(points: DataFrame, cols: list[str], groups: list, seed: int) -> list:
-    """One assignment pass; returns per group (counts, sums, sse) arrays of shape (R, k[, d])."""
+        chosen = np.nonzero(g["datasets"] == ds)[0]
+        step = max(1, BLOCK_CELLS // (len(x) * k))
+        for lo in range(0, len(chosen), step):
+            sel = chosen[lo:lo + step]
+            c = g["c"][sel]                                                # (R, k, d)
+            cross = np.einsum("md,rkd->mrk", x, c)
+            dist = np.maximum(xx[:, None, None] - 2 * cross + np.einsum("rkd,rkd->rk", c, c)[None], 0.0)
+            lab = np.argmin(dist, axis=2)                                  # (m, R); first index wins ties
+            nearest = np.take_along_axis(dist, lab[:, :, None], axis=2)[:, :, 0]
+            mask = np.ones_like(nearest, dtype=bool)
+            resamples = g["resamples"][sel]
+            for b in np.unique(resamples[resamples >= 0]):
+                if b not in members:
+                    members[b] = in_resample(ids, seed, int(b))
+                mask[:, resamples == b] = members[b][:, None]
+            shape = (len(sel), k)
+            flat = (lab + k * np.arange(len(sel))[None, :])[mask]
+
+            def per_cluster(weights=None):
+                return np.bincount(flat, weights=weights, minlength=len(sel) * k).reshape(shape)
+
+            counts[sel] += per_cluster()
+            sse[sel] += per_cluster(nearest[mask])
+            for i in range(x.shape[1]):
+                sums[sel, :, i] += per_cluster(np.broadcast_to(x[:, i, None], nearest.shape)[mask])
+
+
+def partial_sums(points: DataFrame, cols: list[str], groups: list, seed: int) -> DataFrame:
+    """One row per task, run and cluster that holds points, however many batches the task reads."""
     d = len(cols)
     payload = [{"k": g.k, "datasets": g.datasets, "resamples": g.resamples, "c": g.c} for g in groups]
 
     def step(batches):
+        totals = [(np.zeros(g["c"].shape[:2], np.int64), np.zeros(g["c"].shape[:2]), np.zeros(g["c"].shape)) for g in payload]
         for pdf in batches:
-            dss = pdf["dataset"].to_numpy()
-            for ds in np.unique(dss):
-                sel = dss == ds
-                x = pdf.loc[sel, cols].to_numpy(dtype=np.float64)
-                ids = pdf.loc[sel, "id"].to_numpy(dtype=np.int64)
-                for frame in _batch_stats(x, ids, int(ds), payload, seed, d):
-                    yield frame
-
-    part = points.select("id", "dataset", *cols).mapInPandas(step, _stats_schema(d))
-    slots = sum(len(g.runs) * g.k for g in groups) * max(points.rdd.getNumPartitions(), 1)
-    if slots <= DIRECT_COLLECT_ROWS:
-        # few partial rows: add them up on the driver and skip a shuffle stage
-        raw = part.toPandas()
-        pdf = raw.groupby(["g", "ridx", "cluster"], as_index=False).sum() if len(raw) else raw
-    else:
-        agg = part.groupBy("g", "ridx", "cluster").agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"),
-                                                       *[F.sum(f"s{i}").alias(f"s{i}") for i in range(d)])
-        pdf = agg.toPandas()
+            for ds, part in pdf.groupby("dataset"):
+                _add_batch(totals, part[cols].to_numpy(dtype=np.float64), part["id"].to_numpy(dtype=np.int64), int(ds), payload, seed)
+        for gi, (counts, sse, sums) in enumerate(totals):
+            r, q = np.nonzero(counts)
+            yield pd.DataFrame({"g": np.full(len(r), gi, np.int32), "ridx": r.astype(np.int32), "cluster": q.astype(np.int32),
+                                "n": counts[r, q], "sse": sse[r, q], **{f"s{i}": sums[r, q, i] for i in range(d)}})
+
+    schema = "g int, ridx int, cluster int, n long, sse double, " + ", ".join(f"s{i} double" for i in range(d))
+    return points.select("id", "dataset", *cols).mapInPandas(step, schema)
+
+
+def _pass(points: DataFrame, cols: list[str], groups: list, seed: int) -> list:
+    """One assignment pass; returns per group (counts, sums, sse) arrays of shape (R, k[, d])."""
+    d = len(cols)
+    measures = ["n", "sse", *[f"s{i}" for i in range(d)]]
+    pdf = (partial_sums(points, cols, groups, seed).groupBy("g", "ridx", "cluster")
+           .agg(*[F.sum(m).alias(m) for m in measures]).toPandas())
     out = []
     for gi, g in enumerate(groups):
         R, k = len(g.runs), g.k
@@ -217,13 +211,10 @@ def initial_centroids(points: DataFrame, cols: list[str], runs: list[Run], seed:
 
     schema = "g long, h double, id long, " + ", ".join(f"x{i} double" for i in range(d))
     c = points.select("id", "dataset", *cols).mapInPandas(cand, schema)
-    best = c.groupBy("g").agg(F.array_sort(F.collect_list(F.struct("h", "id", *[f"x{i}" for i in range(d)])))
-                              .alias("pts"))
-    chosen = {}
-    for row in best.collect():
-        g = keys[row["g"]]
-        pts = row["pts"][:kmax[g]]
-        chosen[g] = np.array([[p[f"x{i}"] for i in range(d)] for p in pts])
+    # each start needs only its k smallest hashes
+    rank = F.row_number().over(Window.partitionBy("g").orderBy("h", "id"))
+    best = c.withColumn("r", rank).where(F.col("r") <= max(kmax.values(), default=0)).orderBy("g", "r").toPandas()
+    chosen = {keys[g]: pts[[f"x{i}" for i in range(d)]].to_numpy()[:kmax[keys[g]]] for g, pts in best.groupby("g")}
     out = {}
     for g, rs in groups.items():
         for r in rs:
@@ -242,7 +233,11 @@ def lloyd(points: DataFrame, cols: list[str], runs: list[Run], seed: int = 1, ma
     Returns the final centroids, WCSS and cluster sizes of every run.
     """
     ship_package(points.sparkSession)
-    cached = spread(points.select("id", "dataset", *cols), "dataset", "id").persist(StorageLevel.MEMORY_AND_DISK)
+    # With many data sets a task holds few of them, and so few partial sums.
+    parts = hashed_partitions(points.sparkSession)
+    pieces = -(-8 * parts // len({r.dataset for r in runs}))
+    cached = (points.select("id", "dataset", *cols).repartition(parts, "dataset", F.pmod(F.xxhash64("id"), F.lit(pieces)))
+              .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         cents = dict(init) if init is not None else initial_centroids(cached, cols, runs, seed)
         by_k = defaultdict(list)

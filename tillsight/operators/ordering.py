@@ -11,10 +11,6 @@ small row per (partition, group) is aggregated centrally.
 The sorted data is checkpointed to the cluster's checkpoint folder so that the
 per-partition counts and the rows they describe are the same data even when
 an executor is lost and tasks are recomputed.
-
-Small groups (checked first with one count) take Spark's exact ``percentile``
-or an ordinary window instead, which is cheaper when the group is known to
-fit in one task.
 """
 
 from __future__ import annotations
@@ -26,19 +22,6 @@ from pyspark.sql import functions as F
 
 from tillsight.session import checkpoint_root
 
-# Groups up to this many values use Spark's exact ``percentile`` aggregate or
-# a plain window: the whole group then sits in one task, which the size check
-# bounds.  Larger groups take the distributed sort below.
-IN_TASK_LIMIT = 2_000_000
-
-
-def _largest_group(df: DataFrame, group_cols) -> int:
-    if not group_cols:
-        return df.count()
-    row = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    return int(row or 0)
-
-
 def _cols(items) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in items]
 
@@ -55,16 +38,6 @@ def ordered_positions(df: DataFrame, order_by: Sequence, group_cols: Sequence[st
     request.
     """
     group_cols = list(group_cols)
-    if _largest_group(df, group_cols) <= IN_TASK_LIMIT:
-        order = [*_cols(order_by), *_cols(tiebreak)]
-        w = Window.partitionBy(*group_cols).orderBy(*order)
-        out = df.withColumn(position_col, F.row_number().over(w).cast("long"))
-        for c in sum_cols:
-            out = out.withColumn(f"cum_{c}", F.sum(c).over(w.rowsBetween(Window.unboundedPreceding,
-                                                                         Window.currentRow)))
-        if with_group_size:
-            out = out.withColumn("group_size", F.count(F.lit(1)).over(Window.partitionBy(*group_cols)))
-        return out
     checkpoint_root(df.sparkSession)
     sorted_df = df.orderBy(*_cols(group_cols), *_cols(order_by), *_cols(tiebreak))
     tagged = (sorted_df.withColumn("_pid", F.spark_partition_id())
@@ -105,12 +78,6 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
     v = F.col(value_col)
     base = df.select(*group_cols, v.cast("double").alias("_v"), *_cols(tiebreak)).where(
         F.col("_v").isNotNull() & ~F.isnan("_v"))
-    if _largest_group(base, group_cols) <= IN_TASK_LIMIT:
-        probs = [float(p) for p in probs]
-        agg = base.groupBy(*group_cols).agg(F.percentile("_v", probs).alias("_q"), F.count(F.lit(1)).alias("n"))
-        return agg.select(*group_cols, F.posexplode(F.array(*[F.lit(p) for p in probs])).alias("_i", "p"),
-                          "_q", "n").select(*group_cols, "p", F.col("_q")[F.col("_i")].alias("value"),
-                                            F.col("n").cast("long").alias("n"))
     tb = list(tiebreak) or [F.xxhash64(*[F.col(c) for c in base.columns])]
     if not tiebreak:
         base = base.withColumn("_tb", tb[0])

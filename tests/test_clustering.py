@@ -33,8 +33,10 @@ def numpy_lloyd(x, k, starts, seed=0, iters=100):
 
 
 def ari(a, b):
-    t = pd.crosstab(a, b).to_numpy()
-    return sg.adjusted_rand_from_counts(t)
+    """Adjusted Rand index by counting all pairs of points."""
+    same_a, same_b = (np.equal.outer(x, x)[np.triu_indices(len(x), 1)] for x in (np.asarray(a), np.asarray(b)))
+    expected = same_a.sum() * same_b.sum() / len(same_a)
+    return ((same_a & same_b).sum() - expected) / ((same_a.sum() + same_b.sum()) / 2 - expected)
 
 
 @pytest.fixture(scope="module")
@@ -124,8 +126,18 @@ def test_cluster_points_on_blobs(blob_points):
         assert set(out[lk]) == {1, 2, 3}
 
 
-def test_adjusted_rand_known_answer_and_relabelling():
+def test_adjusted_rand_known_answer_and_relabelling(spark):
     t = [[1152, 486, 1], [1484, 2, 1], [2, 1206, 0]]
-    assert sg.adjusted_rand_from_counts(t) == pytest.approx(0.397, abs=5e-4)
-    swapped = [row[::-1] for row in t[::-1]]
-    assert sg.adjusted_rand_from_counts(swapped) == pytest.approx(sg.adjusted_rand_from_counts(t))
+    for rows in (t, [row[::-1] for row in t[::-1]]):
+        table = spark.createDataFrame([(i, j, n) for i, row in enumerate(rows) for j, n in enumerate(row)], "a int, b int, n long")
+        assert sg.adjusted_rand(table) == pytest.approx(0.397, abs=5e-4)
+
+
+def test_agreement_counts_all_pairs(spark):
+    rng = np.random.default_rng(4)
+    a, b = rng.integers(0, 3, (2, 60))
+    left = spark.createDataFrame([(i, int(v)) for i, v in enumerate(a)], "CustomerID long, x int")
+    right = spark.createDataFrame([(i, int(v)) for i, v in enumerate(b)], "CustomerID long, y int")
+    table = sg.contingency(left, right, "x", "y")
+    assert sg.adjusted_rand(table) == pytest.approx(ari(a, b))
+    assert sum(r["n"] for r in table.collect()) == 60

@@ -57,6 +57,11 @@ def starts_with_capital_c(c) -> Column:
     return F.coalesce(F.substring(col_(c), 1, 1) == F.lit("C"), F.lit(False))
 
 
+def clock_time(ts) -> Column:
+    """HH:mm:ss of a naive timestamp, whatever the session's time zone."""
+    return F.substring(col_(ts).cast("string"), 12, 8)
+
+
 def english_weekday(ts) -> Column:
     return F.date_format(col_(ts), "EEEE")
 

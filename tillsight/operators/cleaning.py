@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.config import NON_PRODUCT_CODES, UNKNOWN_PRODUCT
-from tillsight.functions.columns import english_weekday, positive, spread, starts_with_capital_c, tidy_description
+from tillsight.functions.columns import clock_time, english_weekday, positive, spread, starts_with_capital_c, tidy_description
 from tillsight.sources.schemas import CANCELLATION_COLUMNS, LINE_COLUMNS, SALES_COLUMNS
 
 KIND_SALE = "sale"
@@ -84,7 +84,7 @@ def enrich_lines(sales: DataFrame) -> DataFrame:
     ts = F.col("InvoiceDate")
     return (sales.withColumn("Amount", F.col("Quantity") * F.col("UnitPrice"))
             .withColumn("Date", F.to_date(ts))
-            .withColumn("Time", F.date_format(ts, "HH:mm:ss"))
+            .withColumn("Time", clock_time(ts))
             .withColumn("Hour", F.hour(ts).cast("int"))
             .withColumn("DOW", english_weekday(ts))
             .withColumn("Month", F.month(ts).cast("int"))

@@ -16,21 +16,19 @@ from tillsight.sources.schemas import EXPORT_TEXT_COLUMNS, LINE_COLUMNS
 
 QUANTITY_RE = r"^[+-]?[0-9]+$"
 PRICE_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-DATE_RE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
+DATE_RE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}:[0-9]{2})$"
 CUSTOMER_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-DATE_FORMAT = "M/d/yyyy H:mm"
+BLANKS = " \t\n\r\f\x0b"
 
 
 def parsed_fields(df: DataFrame) -> DataFrame:
     """Add typed ``_q``, ``_p``, ``_d``, ``_c`` and the first failing field as ``reason``."""
-    q = F.trim(F.col("Quantity"))
-    p = F.trim(F.col("UnitPrice"))
-    d = F.trim(F.col("InvoiceDate"))
-    c = F.trim(F.col("CustomerId"))
-    q_val = F.when(q.rlike(QUANTITY_RE), F.expr("try_cast(trim(Quantity) AS BIGINT)"))
-    p_val = F.when(p.rlike(PRICE_RE), F.expr("try_cast(trim(UnitPrice) AS DOUBLE)"))
-    d_val = F.when(d.rlike(DATE_RE), F.try_to_timestamp(d, F.lit(DATE_FORMAT))).cast("timestamp_ntz")
-    c_num = F.when(c.rlike(CUSTOMER_RE), F.expr("try_cast(trim(CustomerId) AS DOUBLE)"))
+    q, p, d, c = (F.btrim(F.col(name), F.lit(BLANKS)) for name in ("Quantity", "UnitPrice", "InvoiceDate", "CustomerId"))
+    q_val = F.when(q.rlike(QUANTITY_RE), q.try_cast("bigint"))
+    p_val = F.when(p.rlike(PRICE_RE), p.try_cast("double"))
+    # read as a naive time, so that no session time zone can shift it
+    d_val = F.when(d.rlike(DATE_RE), F.regexp_replace(d, DATE_RE, "$3-$1-$2 $4").try_cast("timestamp_ntz"))
+    c_num = F.when(c.rlike(CUSTOMER_RE), c.try_cast("double"))
     c_whole = c_num.isNotNull() & (c_num == F.floor(c_num)) & (F.abs(c_num) < F.lit(9.0e15))
     c_val = F.when(c == "", F.lit(None).cast("long")).when(c_whole, c_num.cast("long"))
     c_ok = F.coalesce(c == "", F.lit(False)) | c_whole

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tillsight.session import checkpoint_root
 
+
 def _cols(items) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in items]
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillsight.config import MODEL_FEATURES
-from tillsight.functions.columns import is_finite, is_missing
+from tillsight.functions.columns import is_finite, is_missing, starts_with_capital_c
 from tillsight.operators.ordering import exact_quantiles
 
 
@@ -78,11 +78,16 @@ def validate_features(features: DataFrame, feature_cols: Sequence[str] = MODEL_F
 def validate_lines(sales: DataFrame, cancellations: DataFrame) -> DataFrame:
     sales_req = ["CustomerID", "InvoiceNo", "InvoiceDate", "Quantity", "UnitPrice", "Amount"]
     canc_req = ["CustomerID", "InvoiceNo", "Quantity", "UnitPrice", "Amount"]
-    s = sales.agg(
-        F.count_if(F.col("Quantity") <= 0).alias("sales_quantity"),
-        F.count_if((F.col("UnitPrice") <= 0) | F.isnan("UnitPrice")).alias("sales_price"))
-    c = cancellations.agg(
-        F.count_if(~F.coalesce(F.substring("InvoiceNo", 1, 1) == "C", F.lit(False))).alias("cancellation_prefix"))
+
+    def column(df, name):
+        return F.col(name) if name in df.columns else F.lit(None)
+
+    price = column(sales, "UnitPrice").cast("double")
+    s = sales.agg(F.count_if(column(sales, "Quantity") <= 0).alias("sales_quantity"),
+                  F.count_if((price <= 0) | F.isnan(price)).alias("sales_price"))
+    known = F.lit("InvoiceNo" in cancellations.columns)
+    c = cancellations.agg(F.count_if(known & ~starts_with_capital_c(column(cancellations, "InvoiceNo").cast("string")))
+                          .alias("cancellation_prefix"))
     srow, crow = s.first(), c.first()
     values = [
         ("sales_columns", len([x for x in sales_req if x not in sales.columns])),
@@ -97,6 +102,8 @@ def validate_lines(sales: DataFrame, cancellations: DataFrame) -> DataFrame:
 def validate_scoring_input(requests: DataFrame, feature_cols: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     required = ["CustomerID", *feature_cols]
     missing_cols = len([c for c in required if c not in requests.columns])
+    if "CustomerID" not in requests.columns:
+        requests = requests.withColumn("CustomerID", F.monotonically_increasing_id())   # nothing to repeat
     per_id = requests.groupBy("CustomerID").agg(F.count(F.lit(1)).alias("_n"))
     ids = per_id.agg(F.count_if(F.col("_n") > 1).alias("repeated_ids"),
                      F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias("rows_with_repeated_id"))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -95,14 +94,14 @@ def segment_profile(cust: DataFrame) -> DataFrame:
 
 
 def segment_top_products(seg_sales: DataFrame, n: int = 5, exclude_code: str = "23843") -> DataFrame:
-    def top(df: DataFrame, variant: str) -> DataFrame:
-        per = df.groupBy("cluster", "StockCode", "Description").agg(F.sum("Amount").alias("revenue"))
-        w = Window.partitionBy("cluster").orderBy(F.col("revenue").desc())
-        return (per.withColumn("product_rank", F.rank().over(w).cast("int")).where(F.col("product_rank") <= n)
-                .select(F.lit(variant).alias("variant"), "cluster", "StockCode", "Description", "revenue",
-                        "product_rank"))
-    kept = seg_sales.where(~F.coalesce(F.col("StockCode") == exclude_code, F.lit(False)))
-    return top(seg_sales, "all").unionByName(top(kept, f"without_{exclude_code}"))
+    """The n products with most revenue per segment, with and without one code; ties share a rank."""
+    per = seg_sales.groupBy("cluster", "StockCode", "Description").agg(F.sum("Amount").alias("revenue"))
+    excluded = F.coalesce(F.col("StockCode") == exclude_code, F.lit(False))
+    variants = F.when(excluded, F.array(F.lit("all"))).otherwise(F.array(F.lit("all"), F.lit(f"without_{exclude_code}")))
+    w = Window.partitionBy("variant", "cluster").orderBy(F.col("revenue").desc())
+    return (per.withColumn("variant", F.explode(variants)).withColumn("product_rank", F.rank().over(w).cast("int"))
+            .where(F.col("product_rank") <= n)
+            .select("variant", "cluster", "StockCode", "Description", "revenue", "product_rank"))
 
 
 BOX_FEATURES = ("log_Recency", "log_Frequency", "log_NetMonetary", "log_AvgOrderValue", "log_UniqueProducts")
@@ -183,20 +182,6 @@ def contingency(a: DataFrame, b: DataFrame, a_col: str, b_col: str, id_col: str
     return t.withColumn("row_share", F.col("n") / F.sum("n").over(Window.partitionBy("a")))
 
 
-def adjusted_rand_from_counts(counts: Sequence[Sequence[int]]) -> float:
-    """Adjusted Rand index of a contingency table, in double precision."""
-    t = np.asarray(counts, dtype=float)
-    def c2(x):
-        return x * (x - 1) / 2.0
-    n = t.sum()
-    sij = c2(t).sum()
-    sa = c2(t.sum(axis=1)).sum()
-    sb = c2(t.sum(axis=0)).sum()
-    e = sa * sb / c2(n) if n > 1 else 0.0
-    den = 0.5 * (sa + sb) - e
-    return float((sij - e) / den) if den != 0 else 1.0
-
-
 def adjusted_rand(table: DataFrame) -> float:
     """ARI from a (a, b, n) contingency DataFrame; the table is k x k, so it is aggregated in Spark."""
     def c2(c):

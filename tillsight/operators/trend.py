@@ -2,7 +2,7 @@
 
 For each day x0 the fit uses the q = floor(span * n) nearest days (itself
 included) with tricube weights.  Sorted by x, those neighbours always lie
-within q - 1 positions of x0, so a band join on position finds them without
+within q - 1 positions of x0, so a join on position finds them without
 pairing every day with every other day.  The weighted least-squares fit is
 solved per day in closed form from its weighted moments (Cramer's rule),
 falling back to degree 1, then 0, when the system is singular.
@@ -29,19 +29,21 @@ def loess(series: DataFrame, x_col: str, y_col: str, span: float = 0.2, keys=())
             .withColumn("_pos", F.row_number().over(w_pos))
             .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys))))
     base = base.withColumn("_q", F.greatest(F.floor(F.col("_n") * F.lit(float(span))), F.lit(1)).cast("long"))
-    tgt = base.select(*keys, F.col("_pos").alias("_tp"), F.col("_x").alias("_x0"), "_q")
-    nbr = base.select(*keys, F.col("_pos").alias("_np"), F.col("_x").alias("_xi"), F.col("_y").alias("_yi"))
-    cond = [tgt[k] == nbr[k] for k in keys] + [
-        nbr["_np"] >= tgt["_tp"] - tgt["_q"] + 1, nbr["_np"] <= tgt["_tp"] + tgt["_q"] - 1]
-    pairs = tgt.join(nbr, cond).select(*[tgt[k] for k in keys], "_tp", "_x0", "_q", "_xi", "_yi")
+    reach = F.sequence(F.greatest(F.col("_pos") - F.col("_q") + 1, F.lit(1)), F.least(F.col("_pos") + F.col("_q") - 1, F.col("_n")))
+    tgt = base.select(*keys, F.col("_pos").alias("_tp"), F.col("_x").alias("_x0"), "_q", F.explode(reach).alias("_np"))
+    nbr = base.select(*keys, F.col("_pos").cast("long").alias("_np"), F.col("_x").alias("_xi"), F.col("_y").alias("_yi"))
+    pairs = tgt.join(nbr, [*keys, "_np"]).drop("_np")
     pairs = pairs.withColumn("_d", F.abs(F.col("_xi") - F.col("_x0")))
     rank = Window.partitionBy(*keys, "_tp").orderBy("_d", "_xi")
     pairs = pairs.withColumn("_r", F.row_number().over(rank))
     h = pairs.where(F.col("_r") == F.col("_q")).select(*keys, "_tp", F.col("_d").alias("_h"))
     wts = pairs.join(h, [*keys, "_tp"])
-    ratio = F.col("_d") / F.col("_h")
-    wts = (wts.withColumn("_w", F.when(F.col("_d") < F.col("_h"), F.pow(1 - F.pow(ratio, 3), 3)).otherwise(0.0))
-           .withColumn("_u", (F.col("_xi") - F.col("_x0")) / F.col("_h")))
+    # a span of one day has no width: the day itself is its trend
+    width = F.when(F.col("_h") > 0, F.col("_h")).otherwise(1.0)
+    ratio = F.col("_d") / width
+    wts = (wts.withColumn("_w", F.when(F.col("_d") < width, F.pow(1 - F.pow(ratio, 3), 3)).otherwise(0.0))
+           .where((F.col("_h") > 0) | (F.col("_d") == 0))
+           .withColumn("_u", (F.col("_xi") - F.col("_x0")) / width))
     u, w, y = F.col("_u"), F.col("_w"), F.col("_yi")
     m = wts.groupBy(*keys, "_tp").agg(
         *[F.sum(w * F.pow(u, j)).alias(f"s{j}") for j in range(5)],

@@ -14,6 +14,7 @@ from tillsight.functions.columns import is_missing
 from tillsight.operators import features as feat
 from tillsight.operators import quality
 from tillsight.plans.workspace import Workspace
+from tillsight.sources.tables import table_path
 
 
 def clean_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +86,8 @@ def validate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_scoring_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing columns, repeated ids and missing values of the scoring requests."""
-    return quality.validate_scoring_input(Workspace.of(spark, data_dir).table("scoring_requests"))
+    # the file's own columns: a declared schema would fill absent ones with nulls
+    return quality.validate_scoring_input(spark.read.parquet(table_path(data_dir, "scoring_requests")))
 
 
 def reconcile_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:

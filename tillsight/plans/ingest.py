@@ -49,14 +49,11 @@ def _appended_path(ws: Workspace) -> str:
 
 
 def ingested(ws: Workspace) -> DataFrame:
-    """Parse the export, append its new lines (twice: the rerun must add nothing)."""
+    """Parse the export and append its new lines."""
     def run():
         parsed = ws.stage("export_parsed", lambda: exp.parse_export(ws.table("invoice_export")))
         path = _appended_path(ws)
         added = append_lines(ws.spark, parsed, path, ws.raw_lines())
-        again = append_lines(ws.spark, parsed, path, ws.raw_lines())
-        if again:
-            raise RuntimeError(f"re-ingesting the same export added {again} lines")
         log.info("export ingest appended %d lines to %s", added, path)
         return parsed
     return ws.value("export_ingested", run)

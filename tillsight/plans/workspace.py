@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.config import DEFAULT_PARAMS, SegmentationParams
+from tillsight.functions.columns import clock_time
 from tillsight.operators import cleaning, features as feat
 from tillsight.sources import tables
 from tillsight.sources.schemas import CANCELLATION_COLUMNS, SALES_COLUMNS
@@ -95,7 +96,7 @@ class Workspace:
             ts = F.col("InvoiceDate")
             return (classified.withColumn("Amount", F.col("Quantity") * F.col("UnitPrice"))
                     .withColumn("Date", F.to_date(ts))
-                    .withColumn("Time", F.date_format(ts, "HH:mm:ss"))
+                    .withColumn("Time", clock_time(ts))
                     .withColumn("Hour", F.hour(ts).cast("int"))
                     .withColumn("DOW", F.date_format(ts, "EEEE"))
                     .withColumn("Month", F.month(ts).cast("int")))
@@ -106,22 +107,23 @@ class Workspace:
         self.classified_lines()
         with self.lock:
             if "sales" not in self._stages:
-                self._stages["sales"] = self.spark.read.parquet(
-                    self.path(f"lines/kind={cleaning.KIND_SALE}")).select(*SALES_COLUMNS)
+                self._stages["sales"] = self._lines_of(cleaning.KIND_SALE, SALES_COLUMNS)
                 dups = self.duplicates_removed()
                 log.info("sales stage written to %s; %d duplicate lines removed", self.path("lines"), dups)
             return self._stages["sales"]
 
+    def _lines_of(self, kind: str, columns) -> DataFrame:
+        """The classified lines of one kind; no line of a kind means no folder, and an empty table."""
+        path = self.path(f"lines/kind={kind}")
+        if _exists(self.spark, path):
+            return self.spark.read.parquet(path).select(*columns)
+        return self.spark.createDataFrame([], self.classified_lines().select(*columns).schema)
+
     def cancellations(self) -> DataFrame:
         self.classified_lines()
         with self.lock:
             if "cancellations" not in self._stages:
-                path = self.path(f"lines/kind={cleaning.KIND_CANCELLATION}")
-                if _exists(self.spark, path):
-                    df = self.spark.read.parquet(path).select(*CANCELLATION_COLUMNS)
-                else:
-                    df = self.spark.createDataFrame([], self.classified_lines().select(*CANCELLATION_COLUMNS).schema)
-                self._stages["cancellations"] = df
+                self._stages["cancellations"] = self._lines_of(cleaning.KIND_CANCELLATION, CANCELLATION_COLUMNS)
             return self._stages["cancellations"]
 
     def raw_count(self) -> int:

@@ -46,6 +46,7 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
     ``exported_at`` is the file's modification time, the order in which files arrive.
     """
     return (spark.read.option("header", True).schema(schemas.EXPORT_CSV).csv(path)
+            .fillna("", ["CustomerId"])   # an unknown customer is an empty field, which the reader turns into null
             .withColumn("source_file", F.col("_metadata.file_path"))
             .withColumn("exported_at", F.col("_metadata.file_modification_time").cast("timestamp_ntz")))
 

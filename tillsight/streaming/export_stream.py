@@ -42,7 +42,7 @@ def read_export_stream(spark: SparkSession, path: str, fmt: str = "parquet", fil
     """Export files as a stream with a declared schema, oldest file first."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_trigger).option("latestFirst", "false")
     if fmt == "csv":
-        return (reader.option("header", True).schema(EXPORT_CSV).csv(path)
+        return (reader.option("header", True).schema(EXPORT_CSV).csv(path).fillna("", ["CustomerId"])
                 .withColumn("source_file", F.col("_metadata.file_path"))
                 .withColumn("exported_at", F.col("_metadata.file_modification_time").cast("timestamp_ntz")))
     return reader.schema(INVOICE_EXPORT).parquet(path)

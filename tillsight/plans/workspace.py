@@ -29,29 +29,42 @@ log = logging.getLogger("tillsight")
 
 _LOCK = threading.RLock()
 _WORKSPACES: dict = {}
+_SETTINGS: dict = {}
+INPUT_TABLES = ("invoice_lines", "invoice_export", "scoring_requests", "segment_personas", "non_product_codes")
 
 
 class Workspace:
     """Memoised stage tables for one (session, input folder)."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, params: SegmentationParams = DEFAULT_PARAMS):
+    def __init__(self, spark: SparkSession, data_dir: str, params: SegmentationParams = DEFAULT_PARAMS,
+                 model_path: str | None = None):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self.params = params
+        self.model_path = model_path
         digest = hashlib.sha1(os.path.abspath(self.data_dir).encode()).hexdigest()[:10]
         self.root = run_folder(spark, f"stages-{digest}")
         self._stages: dict[str, DataFrame] = {}
         self._values: dict[str, object] = {}
         self.lock = threading.RLock()
 
+    @classmethod
+    def configure(cls, spark: SparkSession, data_dir: str, params: SegmentationParams = DEFAULT_PARAMS,
+                  model_path: str | None = None) -> None:
+        """Set what later jobs on this folder use: parameters, and a saved model to score with instead of fitting one."""
+        with _LOCK:
+            _SETTINGS[_session_folder(spark, data_dir)] = (params, model_path)
+
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> "Workspace":
-        key = (spark.sparkContext.applicationId, os.path.abspath(data_dir.rstrip("/")))
+        """The stages of a folder; new ones once its tables or the settings have changed."""
+        place = _session_folder(spark, data_dir)
         with _LOCK:
-            ws = _WORKSPACES.get(key)
-            if ws is None:
-                ws = _WORKSPACES[key] = cls(spark, data_dir)
-            return ws
+            params, model_path = _SETTINGS.get(place, (DEFAULT_PARAMS, None))
+            state = (repr(params), model_path, input_state(spark, data_dir))
+            if place not in _WORKSPACES or _WORKSPACES[place][0] != state:
+                _WORKSPACES[place] = (state, cls(spark, data_dir, params, model_path))
+            return _WORKSPACES[place][1]
 
     # ---- generic helpers -------------------------------------------------
     def path(self, name: str) -> str:
@@ -153,6 +166,21 @@ class Workspace:
         return df
 
 
+def _session_folder(spark: SparkSession, data_dir: str) -> tuple:
+    return spark.sparkContext.applicationId, data_dir.rstrip("/")
+
+
+def input_state(spark: SparkSession, data_dir: str) -> tuple:
+    """Size and modification time of every input table that exists."""
+    found = []
+    for name in INPUT_TABLES:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(tables.table_path(data_dir, name))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            found.append((name, fs.getContentSummary(path).getLength(), fs.getFileStatus(path).getModificationTime()))
+    return tuple(found)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -119,3 +119,11 @@ def test_language_model_counts(docs):
     unit = 6 + 0.1 * 4
     assert rows[3]["base_score"] == pytest.approx(sum(np.log10((c + 0.1) / unit) for c in (0, 2, 3)))
     assert all(r["score"] < 0 for r in rows.values())
+
+
+def test_texts_that_repeat_each_word_are_told_by_it():
+    # Every text has its own made-up words, so only their repetition separates the two kinds.
+    texts = pa.array([" ".join(f"w{i}x{j // 2 if i % 2 else j}" for j in range(20)) for i in range(300)])
+    labels = np.arange(300) % 2 == 0
+    model = quality.fit(quality.features(texts[:200]), labels[:200].astype(float))
+    assert ((model.score(texts[200:]) > 0.5) == labels[200:]).all()

@@ -2,7 +2,7 @@
 
 A document's features are its hashed words and one bucket for each of a few
 structure figures (length, word length, shares of capitals, digits, symbols and
-blanks, line length, share of distinct words).  The model adds a weight per feature and, for
+blanks, line length, shares of distinct words and of words said twice in a row).  The model adds a weight per feature and, for
 every pair of features, the product of their low-rank vectors.  The pairs are never
 listed: the sum over pairs is half the squared sum minus the sum of squares,
 which takes time in proportion to the number of features.
@@ -44,7 +44,7 @@ _KINDS[1, ord("0"):ord("9") + 1] = True
 _KINDS[2, [c for c in range(33, 127) if not chr(c).isalnum()]] = True
 _KINDS[3, [32, *range(9, 14)]] = True
 _KINDS[4, ord("\n")] = True
-STRUCTURE = 9
+STRUCTURE = 10
 FEATURES = WORD_FEATURES + STRUCTURE * BINS
 
 
@@ -56,7 +56,7 @@ class Features:
     owner: np.ndarray
 
 
-def _structure(texts: pa.Array, words: w.Words, distinct: np.ndarray) -> np.ndarray:
+def _structure(texts: pa.Array, words: w.Words, distinct: np.ndarray, echoes: np.ndarray) -> np.ndarray:
     """One bucket from 0 to ``BINS`` - 1 per text and figure."""
     offsets = w._offsets(texts)
     raw = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
@@ -67,7 +67,8 @@ def _structure(texts: pa.Array, words: w.Words, distinct: np.ndarray) -> np.ndar
     shares = [np.sqrt(c / some) * BINS for c in counts[:4]]
     line = np.log2(1 + size / (counts[4] + 1)) * 1.5
     figures = [*shares, line, np.log2(1 + size) * 1.3, np.log2(1 + total), (size - counts[3]) / np.maximum(total, 1) * 1.5,
-               distinct / np.maximum(total, 1) * (BINS - 1)]
+               distinct / np.maximum(total, 1) * (BINS - 1),
+               np.sqrt(echoes / np.maximum(total, 1)) * 6]  # few buckets: such texts are rare among labelled ones
     return np.clip(np.stack(figures, 1), 0, BINS - 1).astype(np.int64)
 
 
@@ -75,11 +76,13 @@ def features(texts: pa.Array) -> Features:
     """The features of an array of texts without nulls."""
     words = w.split(texts)
     owner = np.repeat(np.arange(len(texts)), np.diff(np.append(0, words.upto)))
+    echo = (words.hashes[1:] == words.hashes[:-1]) & (owner[1:] == owner[:-1])
+    echoes = np.bincount(owner[1:][echo], minlength=len(texts))
     pair, times = np.unique(owner * WORD_FEATURES + (words.hashes % np.uint64(WORD_FEATURES)).astype(np.int64), return_counts=True)
     owner, number = np.divmod(pair, WORD_FEATURES)
     value = np.log1p(times)
     norm = np.sqrt(np.bincount(owner, value ** 2, len(texts)))
-    structure = _structure(texts, words, np.bincount(owner, minlength=len(texts)))
+    structure = _structure(texts, words, np.bincount(owner, minlength=len(texts)), echoes)
     places = structure + np.arange(STRUCTURE) * BINS + WORD_FEATURES
     return Features(np.concatenate([number, places.ravel()]),
                     np.concatenate([value / norm[owner], np.full(places.size, STRUCTURE ** -0.5)]),

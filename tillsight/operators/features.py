@@ -122,12 +122,12 @@ def line_mean_features(sales: DataFrame) -> DataFrame:
         F.timestamp_diff("SECOND", F.min("InvoiceDate"), F.max("InvoiceDate")).cast("long").alias("TenureSeconds"))
 
 
-def modelling_matrix(features: DataFrame, feature_cols, monetary_source: str = "net") -> DataFrame:
-    """Customer id plus model features in order; the caller checks completeness."""
+def modelling_matrix(features: DataFrame, feature_cols, monetary_source: str = "net", attributes=()) -> DataFrame:
+    """Customer id plus model features in order, then other columns to keep; the caller checks completeness."""
     exprs = [F.col("CustomerID")]
     for c in feature_cols:
         src = c
         if c == "log_NetMonetary" and monetary_source == "gross":
             src = "log_GrossMonetary"
         exprs.append(F.col(src).cast("double").alias(c))
-    return features.select(*exprs)
+    return features.select(*exprs, *attributes)

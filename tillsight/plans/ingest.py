@@ -114,6 +114,12 @@ def _refreshed(ws: Workspace) -> DataFrame:
     return df
 
 
+def refreshed_stages(ws: Workspace) -> dict[str, DataFrame]:
+    """Sales, cancellations and features over invoice lines plus export lines."""
+    features = _refreshed(ws)
+    return {"sales": ws.written("refresh_sales"), "cancellations": ws.written("refresh_cancellations"), "features": features}
+
+
 def refresh_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer features over invoice lines plus parsed export lines, upserted by CustomerID."""
     return _refreshed(Workspace.of(spark, data_dir))

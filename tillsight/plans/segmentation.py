@@ -13,6 +13,7 @@ from tillsight.operators import explore as ex
 from tillsight.operators import kmeans as km
 from tillsight.operators import pca as pc
 from tillsight.operators import quality, segments as sg
+from tillsight.operators.features import modelling_matrix
 from tillsight.operators.ordering import exact_quantiles
 from tillsight.plans.data import checked_matrix
 from tillsight.plans.workspace import Workspace
@@ -36,11 +37,8 @@ def pc_columns(ws: Workspace) -> list[str]:
 
 def scores(ws: Workspace) -> DataFrame:
     model = pca_model(ws)
-    feats = ws.features()
-    # the matrix holds the (possibly gross-substituted) model features; attributes come from features
-    m = matrix(ws)
-    attrs = feats.select("CustomerID", *pc.SCORE_ATTRIBUTES)
-    return ws.stage("pc_scores", lambda: pc.scores(m.join(attrs, "CustomerID"), model))
+    return ws.stage("pc_scores", lambda: pc.scores(modelling_matrix(
+        ws.features(), ws.params.feature_cols, ws.params.monetary_source, pc.SCORE_ATTRIBUTES), model))
 
 
 def points(ws: Workspace, scaled: bool = False) -> DataFrame:

@@ -85,6 +85,10 @@ class Workspace:
                 self._stages[name] = self.spark.read.parquet(self.path(name))
             return self._stages[name]
 
+    def written(self, name: str) -> DataFrame:
+        """A stage that an earlier step has written."""
+        return self._stages[name]
+
     def value(self, name: str, compute):
         with self.lock:
             if name not in self._values:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.operators.export import parsed_fields
 from tillsight.sources import schemas
 
 
@@ -26,10 +27,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_invoice_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Raw invoice lines with a declared schema; ``CustomerId`` is renamed."""
+    """Raw invoice lines with a declared schema; ``CustomerId`` is renamed.
+
+    Fields of CSV files are parsed like those of the export; one that does not parse is null.
+    """
     if fmt == "csv":
-        text = (spark.read.option("header", True).schema(schemas.EXPORT_CSV).csv(path))
-        return normalise_customer_column(text)
+        fields = parsed_fields(read_export_csv(spark, path))
+        return fields.select("InvoiceNo", "StockCode", "Description", F.col("_q").alias("Quantity"), F.col("_d").alias("InvoiceDate"),
+                             F.col("_p").alias("UnitPrice"), F.col("_c").alias("CustomerID"), "Country")
     df = spark.read.schema(schemas.INVOICE_LINES).parquet(path)
     return normalise_customer_column(df)
 

@@ -1,6 +1,7 @@
 """Segment reports, rules and the surrogate tree on small built customers, against pandas."""
 
 import datetime as dt
+import os
 
 import numpy as np
 import pandas as pd
@@ -8,7 +9,7 @@ import pytest
 
 from tillsight.config import MODEL_FEATURES, SegmentationParams
 from tillsight.operators import export, quality, segments, tree
-from tillsight.plans import ingest
+from tillsight.plans import ingest, segmentation
 from tillsight.plans.workspace import Workspace
 from tillsight.sources.schemas import INVOICE_EXPORT, LINE_COLUMNS
 
@@ -131,3 +132,19 @@ def test_changed_input_and_settings_are_noticed(spark, tmp_path):
     assert second is not first
     Workspace.configure(spark, folder, SegmentationParams(k=4))
     assert Workspace.of(spark, folder).params.k == 4
+
+
+def test_letters_follow_the_label_source(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    Workspace.configure(spark, folder, SegmentationParams(label_source="hclust"))
+    try:
+        ws = Workspace.of(spark, folder)
+        both = segmentation.assignments(ws).join(segmentation.hierarchy_labels(ws), "CustomerID").toPandas()
+        assert set(both.cluster_source) == {"hclust"} and (both.raw_cluster == both.ward).all()
+        assert both.groupby("ward").cluster.nunique().max() == 1
+        own = segmentation.scores(ws).toPandas().merge(both, on="CustomerID").groupby("ward")[segmentation.pc_columns(ws)].mean()
+        assert np.allclose(segmentation.final_centroids(ws), own)
+    finally:
+        Workspace.configure(spark, folder)
+    with pytest.raises(ValueError):
+        segmentation.final_partition(Workspace(spark, folder, SegmentationParams(label_source="other")))

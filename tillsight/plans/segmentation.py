@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators import explore as ex
+from tillsight.operators import hierarchy as hc
 from tillsight.operators import kmeans as km
 from tillsight.operators import pca as pc
 from tillsight.operators import quality, segments as sg
@@ -80,13 +81,40 @@ def partition(ws: Workspace) -> DataFrame:
     return ws.stage("kmeans_partition", build)
 
 
+def hierarchy_labels(ws: Workspace) -> DataFrame:
+    """Ward, complete and average labels (1..k) of every customer in PC space."""
+    def build():
+        labels = hc.cluster_points(points(ws), pc_columns(ws), ws.params.k)
+        return labels.select(F.col("id").alias("CustomerID"), "ward", "complete", "average")
+    return ws.stage("hierarchical_segments", build)
+
+
+def final_partition(ws: Workspace) -> DataFrame:
+    """(CustomerID, raw_cluster) that the segment letters stand for: k-means, or Ward linkage (``hclust``)."""
+    source = ws.params.label_source
+    if source not in ("kmeans", "hclust"):
+        raise ValueError(f"label_source is kmeans or hclust, not {source!r}")
+    if source == "hclust":
+        return hierarchy_labels(ws).select("CustomerID", F.col("ward").alias("raw_cluster"))
+    return partition(ws).select("CustomerID", "raw_cluster")
+
+
+def final_centroids(ws: Workspace) -> list[list[float]]:
+    """The centre of each cluster of the final partition in PC space, by raw cluster number."""
+    if ws.params.label_source == "kmeans":
+        return [[float(x) for x in c] for c in segmentation_fit(ws)[ws.params.k].centroids]
+    cols = pc_columns(ws)
+    table = sg.centroids_table(scores(ws), final_partition(ws), cols, "raw_cluster")
+    return [[float(r[c]) for c in cols] for r in table.orderBy("raw_cluster").collect()]   # k rows
+
+
 def label_map(ws: Workspace) -> DataFrame:
-    return ws.stage("segment_label_map", lambda: sg.label_map(partition(ws), ws.features()))
+    return ws.stage("segment_label_map", lambda: sg.label_map(final_partition(ws), ws.features()))
 
 
 def assignments(ws: Workspace) -> DataFrame:
     p = ws.params
-    df = ws.stage("cluster_assignments", lambda: sg.assignments(partition(ws), label_map(ws), p.k, p.label_source))
+    df = ws.stage("cluster_assignments", lambda: sg.assignments(final_partition(ws), label_map(ws), p.k, p.label_source))
     ws.value("assignments_checked", lambda: quality.raise_on_violations(
         quality.validate_segment_outputs(scores(ws), df, ws.features(), p.k), "segment outputs"))
     return df

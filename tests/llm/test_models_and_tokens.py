@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -104,11 +105,41 @@ def test_pair_interactions_are_learned(docs):
     assert all(0 <= r["score"] <= 1 for r in scored)
 
 
-def test_spelling_follows_known_words(spark):
-    words = [b"the", b"then", b"there", b"a", b"an"]
-    table = spark.createDataFrame([(i, bytearray(word), 3) for i, word in enumerate(words)], "hash long, word binary, n long")
-    known, turned, new = language_model.word_scores(language_model.fit_trie(table), pa.array([b"the", b"eht", b"\xff\xfe"], pa.binary()))
-    assert 0 > known > turned > new > -20
+def _plain_price(texts, context, byte):
+    """log10 price of a byte by plain counting: longest context first, escapes, bytes of longer contexts ruled out."""
+    price, ruled_out = 0.0, set()
+    for order in range(language_model.ORDER, -1, -1):
+        after = Counter(t[i] for t, n in texts for i in range(language_model.ORDER, len(t)) for _ in range(n)
+                        if t[i - order:i] == context[len(context) - order:])
+        left = {c: n for c, n in after.items() if c not in ruled_out}
+        if not after:
+            continue
+        new = max(len(left), 1)
+        if byte in left:
+            return price + np.log10(left[byte] / (sum(left.values()) + new))
+        price += np.log10(new / (sum(left.values()) + new))
+        ruled_out |= set(after)
+    return price - np.log10(256 - len(ruled_out))
+
+
+def test_bytes_are_priced_as_by_plain_counting(docs):
+    texts = ["the then there", "a than the an", "then a the"]
+    running = [("\n" * 5 + t + " \n").encode() for t in [*texts, "then the ox"]]
+    table = docs([*texts, "then the ox"]).selectExpr("*", "doc_id < 3 as learn")
+    scores = {r["doc_id"]: r["score"] for r in language_model.score_texts(table, "learn").collect()}
+    learned = [(t, 1) for t in running[:3]]
+    words, place, expected = ["then ", "the ", "ox ", "\n"], 5, 0.0
+    for read, word in enumerate(words):
+        spelled = sum(_plain_price(learned, running[3][i - 5:i], running[3][i]) for i in range(place, place + len(word)))
+        expected += spelled + (np.log10(language_model.OWN_DISCOUNT) if read else 0)
+        place += len(word)
+    assert scores[3] == pytest.approx(expected)
+
+
+def test_word_order_matters(docs):
+    table = docs(["red car blue sky"] * 5 + ["red car blue sky", "sky car red blue"]).selectExpr("*", "doc_id < 5 as learn")
+    scores = {r["doc_id"]: r["score"] for r in language_model.score_texts(table, "learn").collect()}
+    assert scores[5] > scores[6] + 1
 
 
 def test_language_model_counts(docs):

@@ -1,32 +1,28 @@
 """Log probabilities of documents under prediction by partial matching (PPM).
 
-Texts are read as words of lower-case A-Z, one blank after each, and an end mark.
-The model predicts each of them by the longest match first:
+Texts are read as running text: words of lower-case A-Z, one blank after each, and an
+end mark.  The model predicts each word by
 
 1. words of the text itself so far, which adapt the model to each text;
-2. words of the training texts;
-3. the word's spelling, byte by byte.
-
-Each word count gives up a discount to the step after, which therefore also covers
-what has not been seen.  The discount of step 2 is estimated from how many words
-occurred once and twice.
-
-Spelling predicts each byte of a word from up to ``ORDER`` bytes before it, back
-to the blank before the word.  It starts with the longest known context.  If the byte
-has not been seen there, it pays an escape (as likely as the number of distinct
-bytes seen there) and tries the next shorter context, leaving out the bytes that
-the longer one has ruled out.
-
-Because contexts begin at the word, steps 2 and 3 give a word the same price everywhere.  So the corpus is
-reduced once to a table of distinct words with their counts, from which both the
-context counts and, after that, one log probability per distinct word follow.
-Documents add up those of their words: very common words are looked up in a
-small table sent to all tasks, all others are joined by their hash.
-
-Counts cover every training text.  The byte contexts sent to the tasks keep, per
-order, what makes up at least one part in ``TRIE_SHARE`` of all bytes, thus at most
-that many entries whatever the corpus; rarer bytes are reached by escapes.
-The table of common words is bounded by ``COMMON_SHARE`` in the same way.
+2. its bytes, one by one, from what precedes them in the training texts.
+
+Step 1 gives up a discount to step 2, which therefore also covers new words.
+
+Step 2 predicts each byte from up to ``ORDER`` bytes before it, across blanks, so the
+words before matter too.  It starts with the longest known context.  If the byte has
+not been seen there, it pays an escape (as likely as the number of distinct bytes seen
+there) and tries the next shorter context, leaving out the bytes that the longer one has
+ruled out.  Before a text stand end marks.
+
+A byte with its context is an event.  Its price is the same everywhere, so the texts are
+reduced once to a table of distinct events with their counts in training texts, all of
+which are kept.  Events that share their last ``SHORT`` + 1 context bytes are priced
+together, because they hold every count of their longer contexts; the counts of shorter
+contexts, of which no corpus has more than 256 ** (``SHORT`` + 1), go to every task.
+
+Documents add up the prices of their events: common ones are looked up in a table
+sent to all tasks, which ``COMMON_EVENTS`` bounds, and all others are joined.  Words are
+counted and looked up the same way for the base score.  Where a price is looked up does not change it.
 
 Null and empty texts consist of the end mark only.  Rows that repeat an id are scored
 separately.
@@ -47,70 +43,68 @@ from tillsight.llm.common import save_stage, whole_text
 from tillsight.session import ship_package
 
 ORDER = 5
-TRIE_SHARE = 2_000_000
-COMMON_SHARE = 1_000_000
+# Counts of contexts up to this length are sent to every task.
+SHORT = 2
+# What makes up at least one part in so many is looked up without a join.
+COMMON_WORDS = 1_000_000
+COMMON_EVENTS = 8_000_000
 SMOOTHING = 0.1
 # What a count within the text gives up to the training texts.
 OWN_DISCOUNT = 0.95
-LOG2 = float(np.log10(2))
 # White space never occurs within a word, so a line feed can stand for the end of a text.
-END, END_HASH = b"\n", -1
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct words of each batch with their count in training texts."""
-    for batch in batches:
-        hashes, counts, words = [], [], []
-        for start, texts in w.blocks(batch.column(0)):
-            found = w.split(texts)
-            learn = batch.column(1).slice(start, len(texts)).to_numpy(zero_copy_only=False)
-            weight = np.repeat(learn, np.diff(np.append(0, found.upto)))
-            value, first, place = np.unique(found.hashes, return_index=True, return_inverse=True)
-            hashes.append(value)
-            counts.append(np.bincount(place, weight, len(value)).astype(np.int64))
-            data = found.data.tobytes()
-            words.append(pa.array([data[a:b] for a, b in zip(found.starts[first].tolist(), found.ends[first].tolist())], pa.binary()))
-        if not hashes:
-            continue
-        value, first, place = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
-        total = np.bincount(place, np.concatenate(counts), len(value)).astype(np.int64)
-        texts_learned = int(batch.column(1).to_numpy(zero_copy_only=False).sum())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.append(value.view(np.int64), END_HASH)),
-             pa.concat_arrays([pa.concat_arrays(words).take(pa.array(first)), pa.array([END], pa.binary())]),
-             pa.array(np.append(total, texts_learned))], ["hash", "word", "n"])
-
-
-def _events(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every predicted byte packed with the ``ORDER`` bytes before it, and where each word's bytes begin."""
-    raw = words.to_pylist()
-    data = np.frombuffer(b"".join(x if x == END else x + b" " for x in raw), np.uint8).astype(np.int64)
-    size = np.fromiter((len(x) + (x != END) for x in raw), np.int64, len(raw))
-    begin = np.cumsum(size) - size
-    place = np.arange(len(data)) - np.repeat(begin, size)
+END, END_HASH = ord("\n"), -1
+
+
+def _inside(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` places lie within the ascending ranges."""
+    edges = np.stack([starts, ends], 1).ravel()
+    return np.repeat(np.arange(len(edges) + 1) % 2 == 1, np.diff(edges, prepend=0, append=size))
+
+
+def running_events(words: w.Words) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte of the running texts packed with the ``ORDER`` bytes before it, and where each word or end mark begins."""
+    texts = np.arange(len(words.upto))
+    size = words.ends - words.starts
+    upto = np.append(0, np.cumsum(size + 1))
+    # ORDER end marks follow each text: its own, and others that set the next text apart
+    begin = ORDER + upto[:-1] + ORDER * np.repeat(texts, np.diff(words.upto, prepend=0))
+    marks = ORDER + upto[words.upto] + ORDER * texts
+    data = np.full(ORDER + upto[-1] + ORDER * len(texts), END, np.uint8)
+    data[begin + size] = ord(" ")
+    data[_inside(begin, begin + size, len(data))] = words.data[_inside(words.starts, words.ends, len(words.data))]
+    data = data.astype(np.int64)
     packed = data.copy()
     for back in range(1, ORDER + 1):
-        before = np.where(place >= back, np.roll(data, back), np.where(place == back - 1, ord(" "), 0))
-        packed |= before << 8 * back
-    return packed, begin
+        packed[back:] |= data[:-back] << 8 * back
+    first, length = np.insert(begin, words.upto, marks), np.insert(size + 1, words.upto, 1)
+    return packed[_inside(first, first + length, len(packed))], np.cumsum(length) - length
 
 
-def _count_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct words and events of each batch with their count in training texts."""
     for batch in batches:
-        packed, _ = _events(batch.column(0))
-        value, n = np.unique(packed, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(value), pa.array(n)], ["key", "n"])
+        for start, texts in w.blocks(batch.column(0)):
+            learn = batch.column(1).slice(start, len(texts)).to_numpy(zero_copy_only=False)
+            for learned in (True, False):
+                chosen = texts.filter(pa.array(learn == learned))
+                if not len(chosen):
+                    continue
+                words = w.split(chosen)
+                hashes = np.append(words.hashes.view(np.int64), np.full(len(chosen), END_HASH))
+                for is_event, found in ((False, hashes), (True, running_events(words)[0])):
+                    key, n = np.unique(found, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(key), is_event)), pa.array(key), pa.array(n * learned)],
+                                                     ["is_event", "key", "n"])
 
 
 @dataclass
 class Level:
-    """Contexts of one order: what to divide by and what an escape costs, alone and after an escape from them."""
+    """Contexts of one order: their count and distinct bytes, and both for the next shorter context after an escape."""
     contexts: np.ndarray
     total: np.ndarray
-    escape: np.ndarray
-    shorter_total: np.ndarray
-    shorter_escape: np.ndarray
     seen: np.ndarray
+    shorter_total: np.ndarray
+    shorter_seen: np.ndarray
     keys: np.ndarray
     counts: np.ndarray
 
@@ -123,55 +117,79 @@ def _find(sorted_keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(sorted_keys[at] == wanted, at, -1)
 
 
-def build_trie(entries: dict[int, tuple[np.ndarray, np.ndarray]],
-               contexts: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]) -> list[Level]:
-    """Levels from counts per order: (key, n) for context and byte, (context, n, distinct bytes)."""
-    levels: list[Level] = []
-    for order in range(ORDER + 1):
-        keys, counts = entries[order]
-        names, total, distinct = contexts[order]
-        node = _find(names, keys >> 8)
-        kept = np.bincount(node, counts, len(names))
-        seen = np.bincount(node, minlength=len(names))
-        shorter_total = shorter_escape = np.zeros(len(names))
+def add_levels(levels: list[Level], events: np.ndarray, n: np.ndarray, upto: int) -> list[Level]:
+    """``levels`` and those of the next orders, from all events of their contexts that occur in training texts."""
+    levels = list(levels)
+    for order in range(len(levels), upto + 1):
+        keys, place = np.unique(events & ((1 << 8 * (order + 1)) - 1), return_inverse=True)
+        counts = np.bincount(place, n, len(keys))
+        contexts, node, seen = np.unique(keys >> 8, return_inverse=True, return_counts=True)
+        shorter_total = shorter_seen = np.zeros(len(contexts))
         if order:
-            below = levels[-1]
-            mask = (1 << 8 * order) - 1
-            ruled_out = np.bincount(node, below.counts[_find(below.keys, keys & mask)], len(names))
-            short = _find(below.contexts, names & (mask >> 8))
-            new = np.maximum(below_distinct[short] - seen, 1)
-            shorter_total = below_total[short] - ruled_out + new
-            shorter_escape = shorter_total - (below_kept[short] - ruled_out)
-        levels.append(Level(names, total + distinct, total + distinct - kept, shorter_total, shorter_escape, seen, keys, counts))
-        below_total, below_kept, below_distinct = total, kept, distinct
+            below, mask = levels[-1], (1 << 8 * order) - 1
+            ruled_out = np.bincount(node, below.counts[_find(below.keys, keys & mask)], len(contexts))
+            short = _find(below.contexts, contexts & (mask >> 8))
+            # where nothing is left, the escape is certain
+            shorter_total, shorter_seen = below.total[short] - ruled_out, np.maximum(below.seen[short] - seen, 1)
+        levels.append(Level(contexts, np.bincount(node, counts, len(contexts)), seen, shorter_total, shorter_seen, keys, counts))
     return levels
 
 
-def word_scores(levels: list[Level], words: pa.Array) -> np.ndarray:
-    """log10 probability of spelling each word and the blank that ends it."""
-    packed, begin = _events(words)
-    score = np.zeros(len(packed))
-    open_, above = np.arange(len(packed)), np.full(len(packed), -1)
+def event_prices(levels: list[Level], events: np.ndarray) -> np.ndarray:
+    """log10 probability of each event's byte after its context."""
+    price = np.zeros(len(events))
+    left, above = np.arange(len(events)), np.full(len(events), -1)
     for order in range(ORDER, -1, -1):
         level = levels[order]
-        key = packed[open_] & ((1 << 8 * (order + 1)) - 1)
+        if not len(level.contexts):
+            continue
+        key = events[left] & ((1 << 8 * (order + 1)) - 1)
         node = _find(level.contexts, key >> 8)
-        entry = np.where(node >= 0, _find(level.keys, key), -1)
-        total, escape = level.total[node] if len(level.total) else 0, level.escape[node] if len(level.escape) else 0
-        if order < ORDER and len(levels[order + 1].contexts):
-            after = above >= 0
-            total = np.where(after, levels[order + 1].shorter_total[above], total)
-            escape = np.where(after, levels[order + 1].shorter_escape[above], escape)
+        total, seen = level.total[node], level.seen[node]
+        escaped = above >= 0
+        if escaped.any():
+            longer = levels[order + 1]
+            total = np.where(escaped, longer.shorter_total[above], total)
+            seen = np.where(escaped, longer.shorter_seen[above], seen)
+        entry = _find(level.keys, key)
         hit = entry >= 0
-        missed = ~hit & (node >= 0)
-        part = np.zeros(len(open_))
-        part[hit] = np.log10(level.counts[entry[hit]] / total[hit])
-        part[missed] = np.log10(escape[missed] / total[missed])
-        score[open_] += part
-        open_, above = open_[~hit], node[~hit]
-    known = int(levels[0].seen[0]) if len(levels[0].seen) else 0
-    score[open_] -= np.log10(max(256 - known, 1))
-    return np.add.reduceat(score, begin) if len(begin) else score
+        share = np.where(hit, level.counts[entry], seen) / (total + seen)
+        price[left] += np.where(node >= 0, np.log10(share), 0)
+        left, above = left[~hit], node[~hit]
+    price[left] -= np.log10(max(256 - len(levels[0].keys), 1))
+    return price
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by their first column, in parts that never divide equal values."""
+    held = None
+    for batch in batches:
+        if batch.num_rows:
+            rows = pa.Table.from_batches([batch])
+            rows = pa.concat_tables([held, rows]) if held else rows
+            group = rows.column(0).to_numpy()
+            last = int(np.searchsorted(group, group[-1]))
+            if last:
+                yield rows.slice(0, last)
+            held = rows.slice(last)
+    if held:
+        yield held
+
+
+def price_events(events: DataFrame) -> DataFrame:
+    """Add the price of every event (``key``) to its count in training texts (``n``), which may be 0."""
+    short = (events.where("n > 0").groupBy(F.col("key").bitwiseAND(F.lit((1 << 8 * (SHORT + 1)) - 1)).alias("key"))
+             .agg(F.sum("n").alias("n")))
+    levels = add_levels([], *_collect(short), SHORT)
+
+    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_groups(batches):
+            key, n = rows.column(1).to_numpy(), rows.column(2).to_numpy()
+            known = add_levels(levels, key[n > 0], n[n > 0], ORDER)
+            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n), pa.array(event_prices(known, key))], ["key", "n", "price"])
+    context = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * (SHORT + 1)) - 1))
+    return (events.select(context.alias("context"), "key", "n").repartition("context").sortWithinPartitions("context")
+            .mapInArrow(price, "key long, n long, price double"))
 
 
 def own_words(value: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -196,23 +214,6 @@ def _collect(df: DataFrame) -> list[np.ndarray]:
     return [c.to_numpy() for c in df.toArrow().columns]
 
 
-def fit_trie(vocabulary: DataFrame) -> list[Level]:
-    """Context counts of the distinct training words, cut to the entries that matter."""
-    events = save_stage(vocabulary.where("n > 0").select("word").mapInArrow(_count_events, "key long, n long")
-                        .groupBy("key").agg(F.sum("n").alias("n")), "contexts")
-    least = max(1, (events.agg(F.sum("n")).first()[0] or 0) // TRIE_SHARE)
-    entries, contexts = {}, {}
-    for order in range(ORDER + 1):
-        key = F.col("key").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1))
-        counts = events.groupBy(key.alias("key")).agg(F.sum("n").alias("n"))
-        counts = save_stage(counts, "order")
-        entries[order] = tuple(_collect(counts.where(F.col("n") >= least).orderBy("key")))
-        contexts[order] = tuple(_collect(counts.groupBy(F.shiftright("key", 8).alias("key"))
-                                         .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("distinct"))
-                                         .where(F.col("n") >= least).orderBy("key")))
-    return build_trie(entries, contexts)
-
-
 def score_texts(df: DataFrame, learn: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score every text with a model of those rows for which the column ``learn`` is true.
 
@@ -221,69 +222,81 @@ def score_texts(df: DataFrame, learn: str, id_column: str = "doc_id", text_colum
     """
     ship_package(df.sparkSession)
     source = df.select(F.col(id_column).alias("id"), whole_text(text_column).alias("text"), F.coalesce(F.col(learn), F.lit(False)).alias("learn"))
-    counted = save_stage(source.select("text", "learn").mapInArrow(_count_words, "hash long, word binary, n long")
-                         .groupBy("hash", "word").agg(F.sum("n").alias("n")), "vocabulary")
-    total, distinct, once, twice = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0),
-                                               F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    discount = once / (once + 2 * twice) if once and twice else 0.5
-    levels = fit_trie(counted)
+    counted = save_stage(source.select("text", "learn").mapInArrow(_count, "is_event boolean, key long, n long")
+                         .groupBy("is_event", "key").agg(F.sum("n").alias("n")), "counts")
+    vocabulary, events = (counted.where(F.col("is_event") == kind).select("key", "n") for kind in (False, True))
+    total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     unit = total + SMOOTHING * (distinct + 1)
+    priced = save_stage(price_events(events), "prices")
+    event_total = priced.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+
+    def common(table: DataFrame, share: int, of: int) -> list[np.ndarray]:
+        return _collect(table.where((F.col("n") > 0) & (F.col("n") * share >= of)).orderBy("key"))
+    hashes, times_learned = common(vocabulary, COMMON_WORDS, total)
+    base_prices = np.log10((times_learned + SMOOTHING) / unit)
+    event_keys, prices = common(priced.select("key", "price", "n"), COMMON_EVENTS, event_total)[:2]
+    kind = source.schema["id"].dataType.simpleString()
+    columns = {"same": pa.int64(), "n_tokens": pa.int64(), "n_known": pa.int64(), "base": pa.float64(), "ppm": pa.float64(),
+               "hash": pa.int64(), "times": pa.int64(),
+               "events": pa.list_(pa.int64()), "own": pa.float64(), "left": pa.float64()}
 
-    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n, spelled = batch.column(2).to_numpy(), word_scores(levels, batch.column(1))
-            if total:
-                spelled = np.logaddexp2(np.log2(np.maximum(n - discount, 1e-300)),
-                                        np.log2(discount * distinct) + spelled / LOG2) * LOG2 - np.log10(total)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array(np.log10((n + SMOOTHING) / unit)),
-                 pa.array(spelled)], ["hash", "n", "base", "ppm"])
-    priced = save_stage(counted.mapInArrow(price, "hash long, n long, base double, ppm double"), "prices")
-    common = F.col("n") * COMMON_SHARE >= total
-    hashes, known, base, ppm = _collect(priced.where(common & (F.col("n") > 0)).orderBy("hash"))
-    table = np.stack([known > 0, base, ppm], 1).astype(np.float64) if len(hashes) else np.zeros((0, 3))
+    def rows(ids: pa.Array, **values) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([ids, *(pa.array(values[c], t) if c in values else pa.nulls(len(ids), t)
+                                                  for c, t in columns.items())], ["id", *columns])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["id", "same", "hash", "times", "n_tokens", "n_known", "base", "ppm"]
         for batch in batches:
             for start, texts in w.blocks(batch.column(1)):
                 words, n = w.split(texts), len(texts)
+                ids, same = batch.column(0).slice(start, n), w.sequence_hash(words, 1).view(np.int64)
                 # every text ends with one end mark
                 value = np.insert(words.hashes.view(np.int64), words.upto, END_HASH)
-                owner = np.repeat(np.arange(n), np.diff(np.append(0, words.upto)) + 1)
-                own, left = own_words(value, owner)
+                owner = np.repeat(np.arange(n), np.diff(words.upto, prepend=0) + 1)
                 at = _find(hashes, value)
                 found = at >= 0
-                known, base = (np.bincount(owner[found], column, n) for column in table[at[found], :2].T)
-                ppm = np.bincount(owner[found], np.log10(own[found] + left[found] * 10 ** table[at[found], 2]), n)
-                # a rarer word pays its price where it is new; after that its text predicts it
-                other, again = owner[~found], own[~found] > 0
-                ppm += np.bincount(other, np.log10(np.where(again, own[~found], left[~found])), n)
-                ids, same = batch.column(0).slice(start, n), w.sequence_hash(words, 1).view(np.int64)
-                none = pa.nulls(n, pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(same), none, none, pa.array(np.bincount(owner, minlength=n)), pa.array(known.astype(np.int64)),
-                     pa.array(base), pa.array(ppm)], names)
-                rare = w.mix(value[~found].view(np.uint64) ^ w.mix(other.astype(np.uint64)))
+                base = np.bincount(owner[found], base_prices[at[found]], n)
+                own, left = own_words(value, owner)
+                events, begin = running_events(words)
+                place = _find(event_keys, events)
+                missing = np.flatnonzero(place < 0)
+                spelled = np.append(prices, 0.0)[place]
+                spelled = np.add.reduceat(spelled, begin)
+                # words with events to be joined are priced after that
+                word, first = np.unique(np.searchsorted(begin, missing, "right") - 1, return_index=True)
+                whole = np.ones(len(value), bool)
+                whole[word] = False
+                again = own > 0
+                ppm = np.log10(np.where(again, own + left * 10 ** spelled, left)) + np.where(again, 0, spelled)
+                yield rows(ids, same=same, n_tokens=np.bincount(owner, minlength=n), n_known=np.bincount(owner[found], minlength=n),
+                           base=base, ppm=np.bincount(owner[whole], ppm[whole], n))
+                lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(missing)), pa.int32()), pa.array(events[missing]))
+                yield rows(ids.take(pa.array(owner[word])), same=same[owner[word]], ppm=spelled[word], events=lists,
+                           own=own[word], left=left[word])
+                rare = w.mix(value[~found].view(np.uint64) ^ w.mix(owner[~found].astype(np.uint64)))
                 _, first, times = np.unique(rare, return_index=True, return_counts=True)
-                of, m = other[first], len(first)
-                yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(of)), pa.array(same[of]), pa.array(value[~found][first]), pa.array(times), pa.nulls(m, pa.int64()),
-                     pa.nulls(m, pa.int64()), pa.nulls(m, pa.float64()), pa.nulls(m, pa.float64())], names)
-    kind = source.schema["id"].dataType.simpleString()
+                of = owner[~found][first]
+                yield rows(ids.take(pa.array(of)), same=same[of], hash=value[~found][first], times=times)
     parts = save_stage(source.select("id", "text").mapInArrow(
-        add_up, f"id {kind}, same long, hash long, times long, n_tokens long, n_known long, base double, ppm double"), "sums")
-    texts = parts.where("hash is null").drop("hash", "times")
+        add_up, f"id {kind}, same long, n_tokens long, n_known long, base double, ppm double, hash long, times long, "
+                "events array<long>, own double, left double").withColumn("row", F.monotonically_increasing_id()), "sums")
+    texts = parts.where("n_tokens is not null").select("id", "same", "n_tokens", "n_known", "base", "ppm")
     # Equal texts under one id have added their rare words several times over.
     copies = texts.groupBy("id", "same").agg(F.count(F.lit(1)).alias("copies"))
-    rare = (parts.where("hash is not null").select("id", "same", "hash", "times").join(priced, "hash")
-            .groupBy("id", "same").agg(F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("known"),
-                                       F.sum(F.col("times") * F.col("base")).alias("rare_base"),
-                                       F.sum("ppm").alias("rare_ppm"))
+    rare = (parts.where("hash is not null").select("id", "same", F.col("hash").alias("key"), "times").join(vocabulary, "key")
+            .select("id", "same", F.when(F.col("n") > 0, F.col("times")).otherwise(0).alias("known"),
+                    (F.col("times") * F.log10((F.col("n") + SMOOTHING) / unit)).alias("rare_base"), F.lit(0.0).alias("rare_ppm")))
+    spelled = F.col("ppm") + F.col("joined")
+    late = (parts.where("events is not null").select("row", "id", "same", "ppm", "own", "left", F.explode("events").alias("key"))
+            .join(priced.select("key", "price"), "key")
+            .groupBy("row", "id", "same", "ppm", "own", "left").agg(F.sum("price").alias("joined"))
+            .select("id", "same", F.lit(0).alias("known"), F.lit(0.0).alias("rare_base"),
+                    F.when(F.col("own") > 0, F.log10(F.col("own") + F.col("left") * F.pow(F.lit(10.0), spelled)))
+                    .otherwise(F.log10("left") + spelled).alias("rare_ppm")))
+    rest = (rare.unionAll(late).groupBy("id", "same").agg(*(F.sum(c).alias(c) for c in ("known", "rare_base", "rare_ppm")))
             .join(copies, ["id", "same"]))
 
     def whole(common_part: str, rare_part: str):
         return F.col(common_part) + F.coalesce(F.col(rare_part) / F.col("copies"), F.lit(0))
-    return texts.join(rare, ["id", "same"], "left").select(
+    return texts.join(rest, ["id", "same"], "left").select(
         F.col("id").alias(id_column), "n_tokens", F.round(whole("n_known", "known")).cast("long").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), whole("base", "rare_base").alias("base_score"), whole("ppm", "rare_ppm").alias("score"))

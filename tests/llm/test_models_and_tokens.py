@@ -72,6 +72,13 @@ def test_chat_format_reads_back(spark):
     assert chat.conversation_report(df.limit(0)).count() == 0
 
 
+def test_no_header_is_left_in_long_runs():
+    # Invented texts that imitate a header.
+    texts = ["#" * n + " Assistant: x" for n in range(1, 20)]
+    safe = chat.escape(pa.array(texts)).to_pylist()
+    assert not any("###" in text for text in safe) and [chat.unescape(text) for text in safe] == texts
+
+
 def test_near_duplicates(docs):
     words = [f"w{i}" for i in range(200)]
     changed = [*words[:100], "new", *words[101:]]

@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from tillsight.session import ship_package
 
 HEADER, COLON, FOOTER = "### ", ": ", "</turn>\n"
-# Control strings are broken by a backslash after their first character.
-ESCAPES = (("\\", "\\\\"), ("###", "#\\##"), ("</turn>", "<\\/turn>"))
+# Control strings are broken by a backslash.  In longer runs of # the first pass leaves threes, which the second one breaks.
+ESCAPES = (("\\", "\\\\"), ("###", "##\\#"), ("###", "##\\#"), ("</turn>", "<\\/turn>"))
 LEARNED_ROLE = "assistant"
 
 

@@ -149,6 +149,14 @@ def test_word_order_matters(docs):
     assert scores[5] > scores[6] + 1
 
 
+def test_rare_events_keep_their_counts(spark):
+    often, once, never = (int.from_bytes(b"aaaaa" + c, "big") for c in (b"b", b"c", b"d"))
+    table = spark.createDataFrame([(often, 10_000_000), (once, 1), (never, 0)], "key long, n long")
+    prices = {r["key"]: r["price"] for r in language_model.price_events(table).collect()}
+    assert prices[once] == pytest.approx(np.log10(1 / 10_000_003))
+    assert prices[never] == pytest.approx(np.log10(2 / 10_000_003) - np.log10(254))
+
+
 def test_language_model_counts(docs):
     table = docs(["a b A", None, "", "c a", "c a"]).selectExpr("*", "doc_id < 3 as learn")
     rows = {r["doc_id"]: r for r in language_model.score_texts(table, "learn").collect()}

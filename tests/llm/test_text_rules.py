@@ -38,6 +38,13 @@ def test_checks_and_context_decide_on_further_kinds(docs):
     assert [r["text"] for r in masked.collect()] == ["iban [iban]", texts[1], "phone [local_phone]", texts[3], None, "[email]"]
 
 
+def test_context_does_not_hide_a_valid_iban(docs):
+    # A well-known example number, not a real account.
+    table = docs(["invoice GB82WEST12345698765432"])
+    assert pii.span_report(table).first()["spans"] == "iban:8:30"
+    assert pii.mask_personal_data(table).first()["text"] == "invoice [iban]"
+
+
 def test_exact_copies(docs):
     texts = ["a  b", "a b", None, "", "a\t\nb", "a b", "c", "a b"]
     rows = {r["doc_id"]: (r["keep_id"], r["group_size"], r["kept"]) for r in exact_dedup.duplicate_groups(docs(texts)).collect()}

@@ -5,10 +5,9 @@ cards, mod 97 for IBANs, value ranges for addresses and phones) confirm them,
 and words just before a span raise or lower its score.  Everything is a
 column expression: no shuffle, no Python on the executors.
 
-E-mail addresses, IP addresses, payment cards and international phone numbers
-are always reported when their check passes.  IBANs and phone numbers written
-without a country code are reported only from a score of ``MIN_SCORE``, so a
-bare local number counts only beside a word such as "phone".
+Whatever passes its check is reported; the words before it change only its score.
+Phone numbers written without a country code have no such check.  They are reported
+only from a score of ``MIN_SCORE``, thus beside a word such as "phone".
 
 Null and empty texts have no spans.  Positions count code points from 0, ends
 are exclusive.  Patterns take each start position once and never recurse per
@@ -32,12 +31,16 @@ CONTEXT_STEP = 0.3
 
 @dataclass(frozen=True)
 class Kind:
-    """One kind of personal data: its pattern, score without context, and context words."""
+    """One kind of personal data: its pattern, score without context, and context words.
+
+    Reports count the ``base`` kinds.  Context decides whether a kind ``by_context`` is reported.
+    """
     name: str
     pattern: str
     score: float
     near: str
-    always: bool = True
+    base: bool = True
+    by_context: bool = False
 
 
 _LOCAL = r"[A-Za-z0-9._%+-]"
@@ -49,9 +52,9 @@ KINDS = (
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", 0.7, r"card|visa|credit|debit|payment|tarjeta|carte|karte"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", 0.7, r"phone|tel|call|mobile|fax|whatsapp"),
     Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?:\x20[A-Z0-9]{4}){2,7}(?:\x20[A-Z0-9]{1,3})?)"
-                 r"(?![A-Za-z0-9])", 0.7, r"iban|account|bank|konto|cuenta|compte", always=False),
+                 r"(?![A-Za-z0-9])", 0.7, r"iban|account|bank|konto|cuenta|compte", base=False),
     Kind("local_phone", r"(?<![0-9+().-])(?<![0-9+().-]\x20)(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}"
-                        r"(?![0-9.-])", 0.3, r"phone|tel|call|mobile|fax|whatsapp", always=False),
+                        r"(?![0-9.-])", 0.3, r"phone|tel|call|mobile|fax|whatsapp", base=False, by_context=True),
 )
 # Words that speak against personal data right before a number.
 UNLIKELY = r"version|release|section|order no|invoice|isbn|sku"
@@ -110,7 +113,7 @@ def _score(kind: Kind, gap: Column) -> Column:
 
 def _accepted(kind: Kind, hit: Column, score: Column) -> Column:
     ok = hit.isNotNull() & confirmed(kind.name, hit)
-    return ok if kind.always else ok & (score >= MIN_SCORE)
+    return ok & (score >= MIN_SCORE) if kind.by_context else ok
 
 
 def _spans(text: Column, kind: Kind) -> Column:
@@ -159,14 +162,14 @@ def mask_personal_data(df: DataFrame, text_column: str = "text") -> DataFrame:
 
 
 def span_report(df: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Per document: how many spans of each always-reported kind, their digest, and all spans.
+    """Per document: how many spans of each base kind, their digest, and all spans.
 
-    ``base_sha256`` covers the always-reported spans as ``kind:start:end``
+    ``base_sha256`` covers the spans of base kinds as ``kind:start:end``
     joined by commas; ``spans`` lists every span the same way.
     """
     found = find_personal_data(df.select(id_column, text_column), text_column, "_found")
-    always = [k.name for k in KINDS if k.always]
-    base = F.filter("_found", lambda s: s["kind"].isin(always))
+    counted = [k.name for k in KINDS if k.base]
+    base = F.filter("_found", lambda s: s["kind"].isin(counted))
 
     def count(kind: str) -> Column:
         return F.size(F.filter("_found", lambda s: s["kind"] == kind)).cast("long")
@@ -175,6 +178,6 @@ def span_report(df: DataFrame, id_column: str = "doc_id", text_column: str = "te
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select(
         id_column,
-        *(count(kind).alias(f"n_{kind}") for kind in always),
+        *(count(kind).alias(f"n_{kind}") for kind in counted),
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("_found")).alias("spans"))

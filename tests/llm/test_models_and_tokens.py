@@ -157,6 +157,15 @@ def test_rare_events_keep_their_counts(spark):
     assert prices[never] == pytest.approx(np.log10(2 / 10_000_003) - np.log10(254))
 
 
+def test_joined_prices_equal_looked_up_ones(docs, monkeypatch):
+    table = docs(["a b a b b", "b a c", "b c new b c new"]).selectExpr("*", "doc_id < 2 as learn")
+    looked_up = {r["doc_id"]: r["score"] for r in language_model.score_texts(table, "learn").collect()}
+    monkeypatch.setattr(language_model, "COMMON_WORDS", 1)
+    monkeypatch.setattr(language_model, "COMMON_EVENTS", 1)
+    joined = {r["doc_id"]: r["score"] for r in language_model.score_texts(table, "learn").collect()}
+    assert joined == pytest.approx(looked_up)
+
+
 def test_language_model_counts(docs):
     table = docs(["a b A", None, "", "c a", "c a"]).selectExpr("*", "doc_id < 3 as learn")
     rows = {r["doc_id"]: r for r in language_model.score_texts(table, "learn").collect()}

@@ -49,3 +49,14 @@ def running_sum(values: Column, block: int = 256) -> Column:
             p, within(F.transform(p, lambda x: x["total"]))["sums"],
             lambda part, upto: F.transform(part["sums"], lambda x: x + upto - part["total"]))))
     return let(values, summed)
+
+
+def join_hot(many: DataFrame, one: DataFrame, keys: list[str], how: str = "inner", salts: int = 16) -> DataFrame:
+    """Join rows with at most one row of ``one`` each, when a key may hold much of ``many``.
+
+    ``one`` is copied once per salt and ``many`` is dealt over the salts, so no task
+    gets more than one share of a key.
+    """
+    dealt = many.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(salts)).cast("int"))
+    copied = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")

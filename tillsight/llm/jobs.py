@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import bpe, exact_dedup, language_model, line_dedup, near_dedup, packing, pii, quality
+from tillsight.llm import bpe, exact_dedup, language_model, line_dedup, near_dedup, packing, pii, quality, token_alignment
 from tillsight.llm.common import whole_text
 from tillsight.sources.tables import read_table
 
@@ -42,6 +42,13 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return bpe.round_trip(read_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.tiktoken"))
 
 
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of the byte-level and the piece vocabulary correspond in each document."""
+    aligned = token_alignment.align_tokens(read_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_alignment.add_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents packed into sequences of 1,024 tokens."""
     return pack(read_table(spark, data_dir, "documents"))

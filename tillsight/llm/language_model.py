@@ -45,9 +45,10 @@ from tillsight.session import ship_package
 ORDER = 5
 # Counts of contexts up to this length are sent to every task.
 SHORT = 2
-# What makes up at least one part in so many is looked up without a join.
+# So many of the most frequent words and events are looked up without a join.
 COMMON_WORDS = 1_000_000
-COMMON_EVENTS = 8_000_000
+COMMON_EVENTS = 4_000_000
+TALLY_KEYS = 1 << 21
 SMOOTHING = 0.1
 # What a count within the text gives up to the training texts.
 OWN_DISCOUNT = 0.95
@@ -80,8 +81,37 @@ def running_events(words: w.Words) -> tuple[np.ndarray, np.ndarray]:
     return packed[_inside(first, first + length, len(packed))], np.cumsum(length) - length
 
 
+class Tally:
+    """Counts of keys, added up in sorted arrays of bounded size."""
+
+    def __init__(self):
+        self.keys, self.counts, self.size = [], [], 0
+
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Take in more keys; gives back all counts once merging them saves too little room."""
+        self.keys.append(keys)
+        self.counts.append(counts)
+        self.size += len(keys)
+        if self.size > TALLY_KEYS:
+            key, n = self.merged()
+            if len(key) > TALLY_KEYS // 2:
+                yield key, n
+                self.__init__()
+            else:
+                self.keys, self.counts, self.size = [key], [n], len(key)
+
+    def merged(self) -> tuple[np.ndarray, np.ndarray]:
+        if not self.keys:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        keys, place = np.unique(np.concatenate(self.keys), return_inverse=True)
+        return keys, np.bincount(place, np.concatenate(self.counts), len(keys)).astype(np.int64)
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct words and events of each batch with their count in training texts."""
+    """Words and events with their count in training texts."""
+    def rows(is_event: bool, key: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(key), is_event)), pa.array(key), pa.array(n)], ["is_event", "key", "n"])
+    tallies = {False: Tally(), True: Tally()}
     for batch in batches:
         for start, texts in w.blocks(batch.column(0)):
             learn = batch.column(1).slice(start, len(texts)).to_numpy(zero_copy_only=False)
@@ -93,8 +123,10 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 hashes = np.append(words.hashes.view(np.int64), np.full(len(chosen), END_HASH))
                 for is_event, found in ((False, hashes), (True, running_events(words)[0])):
                     key, n = np.unique(found, return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(key), is_event)), pa.array(key), pa.array(n * learned)],
-                                                     ["is_event", "key", "n"])
+                    for full in tallies[is_event].add(key, n * learned):
+                        yield rows(is_event, *full)
+    for is_event, tally in tallies.items():
+        yield rows(is_event, *tally.merged())
 
 
 @dataclass
@@ -214,6 +246,19 @@ def _collect(df: DataFrame) -> list[np.ndarray]:
     return [c.to_numpy() for c in df.toArrow().columns]
 
 
+def most_frequent(table: DataFrame, most: int) -> DataFrame:
+    """Rows with the highest counts ``n`` in order of ``key``, at most ``most`` and cut between classes of similar counts."""
+    grade = F.floor(F.log2("n") * 4)
+    grades = table.where("n > 0").groupBy(grade.alias("grade")).count().orderBy(F.desc("grade")).collect()
+    lowest, taken = None, 0
+    for row in grades:
+        taken += row["count"]
+        if taken > most:
+            break
+        lowest = row["grade"]
+    return table.where(F.lit(False) if lowest is None else (F.col("n") > 0) & (grade >= lowest)).orderBy("key")
+
+
 def score_texts(df: DataFrame, learn: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score every text with a model of those rows for which the column ``learn`` is true.
 
@@ -228,13 +273,9 @@ def score_texts(df: DataFrame, learn: str, id_column: str = "doc_id", text_colum
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     unit = total + SMOOTHING * (distinct + 1)
     priced = save_stage(price_events(events), "prices")
-    event_total = priced.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-
-    def common(table: DataFrame, share: int, of: int) -> list[np.ndarray]:
-        return _collect(table.where((F.col("n") > 0) & (F.col("n") * share >= of)).orderBy("key"))
-    hashes, times_learned = common(vocabulary, COMMON_WORDS, total)
+    hashes, times_learned = _collect(most_frequent(vocabulary, COMMON_WORDS))
     base_prices = np.log10((times_learned + SMOOTHING) / unit)
-    event_keys, prices = common(priced.select("key", "price", "n"), COMMON_EVENTS, event_total)[:2]
+    event_keys, prices = _collect(most_frequent(priced, COMMON_EVENTS).select("key", "price"))
     kind = source.schema["id"].dataType.simpleString()
     columns = {"same": pa.int64(), "n_tokens": pa.int64(), "n_known": pa.int64(), "base": pa.float64(), "ppm": pa.float64(),
                "hash": pa.int64(), "times": pa.int64(),
@@ -286,9 +327,10 @@ def score_texts(df: DataFrame, learn: str, id_column: str = "doc_id", text_colum
             .select("id", "same", F.when(F.col("n") > 0, F.col("times")).otherwise(0).alias("known"),
                     (F.col("times") * F.log10((F.col("n") + SMOOTHING) / unit)).alias("rare_base"), F.lit(0.0).alias("rare_ppm")))
     spelled = F.col("ppm") + F.col("joined")
-    late = (parts.where("events is not null").select("row", "id", "same", "ppm", "own", "left", F.explode("events").alias("key"))
-            .join(priced.select("key", "price"), "key")
-            .groupBy("row", "id", "same", "ppm", "own", "left").agg(F.sum("price").alias("joined"))
+    waiting = parts.where("events is not null")
+    joined = (waiting.select("row", F.explode("events").alias("key")).join(priced.select("key", "price"), "key")
+              .groupBy("row").agg(F.sum("price").alias("joined")))
+    late = (waiting.select("row", "id", "same", "ppm", "own", "left").join(joined, "row")
             .select("id", "same", F.lit(0).alias("known"), F.lit(0.0).alias("rare_base"),
                     F.when(F.col("own") > 0, F.log10(F.col("own") + F.col("left") * F.pow(F.lit(10.0), spelled)))
                     .otherwise(F.log10("left") + spelled).alias("rare_ppm")))

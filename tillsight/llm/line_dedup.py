@@ -12,22 +12,28 @@ A line's key is the line without ASCII white space at its ends and with A-Z in
 lower case.  Keys under ``MIN_KEY`` code points always stay.  Within a batch
 the smallest document id holding a key keeps all its lines with that key.
 Null and empty texts are one empty line.  Rows that share an id count as one
-document: the same line positions are dropped from each.
+document, which keeps its repeated lines in all of them.  Rows without an id stay as they are.
 
-Everything is DataFrame operations; a key in very many documents is reduced to
-its smallest id before the shuffle, and adaptive execution splits its join.
+Everything is DataFrame operations.  Runs are bucketed and sorted by hash, so joining
+them moves only the new batch.  A key is reduced to its smallest id before the
+shuffle, and lines with very common keys are told by a broadcast list, whose length ``COMMON`` bounds.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm.common import let, save_stage, whole_text
+from tillsight.session import run_folder
 
 MIN_KEY = 10
+# A key is common if it makes up at least one line in so many.
+COMMON = 10_000
+SAMPLED_IDS = 10_000
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -39,10 +45,12 @@ def line_key(line: Column) -> Column:
 
 
 def line_hashes(df: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """One row (``_id``, ``_pos``, ``_hash``) per line whose key is long enough."""
-    lines = df.select(F.col(id_column).alias("_id"), F.posexplode(F.split(whole_text(text_column), "\n")).alias("_pos", "_line"))
-    keyed = lines.select("_id", "_pos", line_key(F.col("_line")).alias("_key"))
-    return keyed.where(F.length("_key") >= MIN_KEY).select("_id", "_pos", F.unhex(F.md5("_key")).alias("_hash"))
+    """One row (``_id``, ``_text`` hash, ``_pos``, ``_hash``) per line whose key is long enough."""
+    text = whole_text(text_column)
+    lines = df.where(F.col(id_column).isNotNull()).select(
+        F.col(id_column).alias("_id"), F.xxhash64(text).alias("_text"), F.posexplode(F.split(text, "\n")).alias("_pos", "_line"))
+    keyed = lines.select("_id", "_text", "_pos", line_key(F.col("_line")).alias("_key"))
+    return keyed.where(F.length("_key") >= MIN_KEY).select("_id", "_text", "_pos", F.unhex(F.md5("_key")).alias("_hash"))
 
 
 class LineRuns:
@@ -57,7 +65,11 @@ class LineRuns:
         return [run for level in self.levels for run in level]
 
     def _write_run(self, hashes: DataFrame) -> DataFrame:
-        return save_stage(hashes.repartition("_hash").sortWithinPartitions("_hash"), "line-run")
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        name = f"line_run_{uuid.uuid4().hex}"
+        (hashes.repartition(buckets, "_hash").write.bucketBy(buckets, "_hash").sortBy("_hash")
+         .option("path", run_folder(self.spark, "line-run")).saveAsTable(name))
+        return self.spark.table(name)
 
     def _add(self, run: DataFrame) -> None:
         level = 0
@@ -71,17 +83,23 @@ class LineRuns:
             self.levels[level].append(merged)
 
     def add_batch(self, df: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-        """Take in a batch and return its lines to drop: ``_id`` and the sorted positions ``_drop``."""
+        """Take in a batch and return its lines to drop: ``_id``, ``_text`` and the sorted positions ``_drop``."""
         lines = save_stage(line_hashes(df, id_column, text_column), "line-hashes")
-        holders = lines.groupBy("_hash").agg(F.min("_id").alias("_first"), F.max("_id").alias("_last"))
-        fresh = reduce(lambda left, run: left.join(run, "_hash", "left_anti"), self.runs(), holders)
-        fresh = save_stage(fresh, "line-fresh")
-        repeated = lines.join(fresh.where("_first = _last").select("_hash"), "_hash", "left_anti")
-        drops = (repeated.join(fresh.select("_hash", "_first"), "_hash", "left")
-                 .where(F.col("_first").isNull() | (F.col("_id") != F.col("_first")))
-                 .groupBy("_id").agg(F.sort_array(F.collect_set("_pos")).alias("_drop")))
+        holders = lines.groupBy("_hash").agg(F.min("_id").alias("_first"), F.max("_id").alias("_last"), F.count(F.lit(1)).alias("_n"))
+        known = F.lit(False)
+        for i, run in enumerate(self.runs()):
+            holders = holders.join(run.withColumn(f"_run{i}", F.lit(True)), "_hash", "left")
+            known = known | F.coalesce(f"_run{i}", F.lit(False))
+        holders = save_stage(holders.select("_hash", "_first", "_last", "_n", known.alias("_known")), "line-holders")
+        # few keys repeat, and only their lines can go
+        repeated = holders.where("_known or _first < _last").select("_hash", "_n", F.when(~F.col("_known"), F.col("_first")).alias("_first"))
+        is_common = F.col("_n") * COMMON >= lines.count()
+        common, others = F.broadcast(repeated.where(is_common).drop("_n")), repeated.where(~is_common).drop("_n")
+        found = (lines.join(common, "_hash").unionByName(lines.join(common, "_hash", "left_anti").join(others, "_hash")))
+        drops = (found.where(F.col("_first").isNull() | (F.col("_id") != F.col("_first")))
+                 .groupBy("_id", "_text").agg(F.sort_array(F.collect_set("_pos")).alias("_drop")))
         drops = save_stage(drops, "line-drops")
-        self._add(self._write_run(fresh.select("_hash")))
+        self._add(self._write_run(holders.where(~F.col("_known")).select("_hash")))
         return drops
 
 
@@ -96,15 +114,26 @@ def remove_lines(df: DataFrame, drops: DataFrame, id_column: str = "doc_id", tex
                  counts: bool = False) -> DataFrame:
     """``df`` with the lines in ``drops`` taken out of its texts.
 
-    With ``counts``, adds ``n_lines`` (before dropping) and ``n_dropped``.
+    With ``counts``, adds ``n_lines`` (before dropping) and ``n_dropped``, in place of columns of these names.
     """
-    joined = df.join(drops.withColumnRenamed("_id", id_column), id_column, "left")
-    lines = F.split(whole_text(text_column), "\n")
+    text = F.col(f"_row.`{text_column}`")
+    rows = df.select(F.struct("*").alias("_row"), F.col(id_column).alias("_id"), F.xxhash64(whole_text(text_column)).alias("_text"))
+    # nothing bounds the number of positions, so they are never broadcast
+    joined = rows.join(drops.hint("merge"), ["_id", "_text"], "left")
+    lines = F.split(whole_text(text), "\n")
     dropped = F.coalesce(F.col("_drop"), F.array().cast("array<int>"))
-    kept = F.when(F.col("_drop").isNull(), F.col(text_column)).otherwise(
+    kept = F.when(F.col("_drop").isNull(), text).otherwise(
         let(lines, lambda all_lines: F.array_join(_without(all_lines, F.col("_drop")), "\n")))
     extra = {"n_lines": F.size(lines).cast("long"), "n_dropped": F.size(dropped).cast("long")} if counts else {}
-    return joined.withColumns({**extra, text_column: kept}).select(*df.columns, *extra)
+    return joined.select(*((kept if c == text_column else F.col(f"_row.`{c}`")).alias(c) for c in df.columns if c not in extra),
+                         *(value.alias(name) for name, value in extra.items()))
+
+
+def _cuts(df: DataFrame, id_column: str, batches: int) -> list:
+    """Ids that divide the table into batches of similar size, from a sample of bounded size."""
+    drawn = df.where(F.col(id_column).isNotNull()).select(id_column).orderBy(F.xxhash64(id_column)).limit(SAMPLED_IDS)
+    ids = sorted(r[0] for r in drawn.collect())
+    return sorted({ids[len(ids) * i // batches] for i in range(1, batches)}) if ids else []
 
 
 def dedup_lines(df: DataFrame, batches: int = 4, id_column: str = "doc_id", text_column: str = "text",
@@ -114,9 +143,7 @@ def dedup_lines(df: DataFrame, batches: int = 4, id_column: str = "doc_id", text
     Of all documents with a key, the one with the smallest id keeps its lines.
     """
     runs = LineRuns(df.sparkSession, fanout=max(2, batches // 2))
-    shares = [i / batches for i in range(1, batches)]
-    cuts = df.select(F.percentile_approx(id_column, shares, 1000)).first()[0] if shares else []
-    bounds = [None, *sorted(set(cuts or [])), None]
+    bounds = [None, *_cuts(df, id_column, batches), None]
     drops = []
     for low, high in zip(bounds, bounds[1:]):
         part = df if low is None else df.where(F.col(id_column) > low)

@@ -6,8 +6,7 @@ the full text beside its digest: within each input task (Spark's map-side
 aggregation), per digest and salt, so that a text with very many copies is
 spread over tasks, and then over the salts.
 
-Null counts as the empty text.  Rows that share an id count as separate rows
-of the group, and all rows with the id that stays are kept.
+Null counts as the empty text.  Rows that share an id count as separate rows of the group.
 """
 
 from __future__ import annotations
@@ -48,6 +47,8 @@ def duplicate_groups(df: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def drop_duplicates(df: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of ``df`` that stay: of equal texts the one with the smallest id."""
-    copies = duplicate_groups(df, id_column, text_column).where(~F.col("kept")).select(id_column).distinct()
-    return df.join(copies, id_column, "left_anti").select(*df.columns)
+    """The rows of ``df`` that stay: of equal texts the one with the smallest id, and one row where that id repeats."""
+    kept = duplicate_groups(df, id_column, text_column).where("kept").select(F.col(id_column).alias("_id"), F.col("text_sha256").alias("_text")).distinct()
+    rows = df.select(F.struct("*").alias("_row"), F.col(id_column).alias("_id"),
+                     F.sha2(single_spaced(whole_text(text_column)), 256).alias("_text"))
+    return rows.join(kept, ["_id", "_text"], "left_semi").dropDuplicates(["_id", "_text"]).select("_row.*")

@@ -1,7 +1,7 @@
 """Near-duplicate documents: classes of texts that share most of their five-word shingles.
 
 Each document gets a ProbMinHash signature.  Every shingle sends exponential
-arrivals at a rate equal to how often it occurs; each arrival falls on a random
+arrivals, in some bands at a rate equal to how often it occurs and in the others at rate 1; each arrival falls on a random
 register, and a register keeps the shingle that arrives first.  A shingle stops
 as soon as its next arrival would come after all registers are taken.  Two
 signatures agree in a register with the probability Jaccard similarity of
@@ -23,7 +23,7 @@ bounds the similarity from above.
 
 Words are separated by ASCII white space and compared with A-Z in lower case.
 Null and empty texts are equal to each other.  Documents of fewer than five
-words count as one shingle.  Repeated ids end up in one class.
+words count as one shingle.  Rows that repeat an id are told apart by their texts.
 """
 
 from __future__ import annotations
@@ -42,15 +42,17 @@ from tillsight.session import ship_package
 SHINGLE = 5
 THRESHOLD = 0.8
 BANDS, ROWS = 24, 5
+# The last bands weigh shingles by how often they occur.
+WEIGHTED_BANDS = 8
 # The bands that each step adds; the first ones already join most classes.
 STEPS = (2, 8, BANDS)
 
 
-def prob_minhash(hashes: np.ndarray, owner: np.ndarray, texts: int, registers: int) -> np.ndarray:
+def prob_minhash(hashes: np.ndarray, owner: np.ndarray, texts: int, registers: int, weighted: bool = True) -> np.ndarray:
     """The shingle that each register of each text keeps, given all shingles with the text they belong to."""
     own = w.mix(hashes ^ w.mix(owner.astype(np.uint64)))
     _, first, times = np.unique(own, return_index=True, return_counts=True)
-    value, text, rate = hashes[first], owner[first], times.astype(np.float64)
+    value, text, rate = hashes[first], owner[first], times.astype(np.float64) if weighted else np.ones(len(times))
     arrival = np.full(texts * registers, np.inf)
     kept = np.zeros(texts * registers, np.uint64)
     clock = np.zeros(len(value))
@@ -74,7 +76,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start, texts in w.blocks(batch.column(1)):
             words = w.split(texts)
             hashes, owner = w.shingles(words, SHINGLE)
-            kept = prob_minhash(hashes, owner, len(texts), BANDS * ROWS).reshape(len(texts), BANDS, ROWS)
+            kept = np.concatenate([prob_minhash(hashes, owner, len(texts), bands * ROWS, weighted).reshape(len(texts), bands, ROWS)
+                                   for bands, weighted in ((BANDS - WEIGHTED_BANDS, False), (WEIGHTED_BANDS, True))], 1)
             bands = np.zeros((len(texts), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
             for row in range(ROWS):
                 bands = w.mix(bands * np.uint64(31) + kept[:, :, row])
@@ -151,13 +154,16 @@ def _may_link(shared: Column) -> Column:
     return common >= THRESHOLD * (F.col("size") + F.col("other_size") - common)
 
 
-def near_duplicates(df: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def near_duplicates(df: DataFrame, id_column: str = "doc_id", text_column: str = "text", text_hash: bool = False) -> DataFrame:
     """Per row: its class (the smallest id in it), the class's size in rows, and whether the row stays.
 
-    Columns: the id, ``class_id``, ``class_size``, ``kept``.  One id of each class stays.
+    Columns: the id, ``class_id``, ``class_size``, ``kept``, and on request a hash of the text (``text_hash``).
+    One text of each class stays.
     """
     ship_package(df.sparkSession)
-    source = df.select(F.col(id_column).alias("id"), whole_text(text_column).alias("text"))
+    text = whole_text(text_column)
+    # a repeated id may stand for several texts
+    source = df.select(F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("text")).alias("id"), text.alias("text"))
     kind = source.schema["id"].dataType.simpleString()
     signed = save_stage(source.mapInArrow(_signatures, f"id {kind}, same long, same2 long, bands array<long>"), "signatures")
     copies = save_stage(signed.groupBy("same", "same2").agg(F.min("id").alias("label"), F.count(F.lit(1)).alias("n")), "copies")
@@ -210,10 +216,13 @@ def near_duplicates(df: DataFrame, id_column: str = "doc_id", text_column: str =
         "same", "same2", "n", F.coalesce("class_id", "label").alias("class_id"))
     sizes = joined.groupBy("class_id").agg(F.sum("n").alias("class_size"))
     return (signed.select("id", "same", "same2").join(joined.drop("n").join(sizes, "class_id"), ["same", "same2"])
-            .select(F.col("id").alias(id_column), "class_id", "class_size", (F.col("id") == F.col("class_id")).alias("kept")))
+            .select(F.col("id.id").alias(id_column), F.col("class_id.id").alias("class_id"), "class_size",
+                    (F.col("id") == F.col("class_id")).alias("kept"), *([F.col("id.text").alias("text_hash")] if text_hash else [])))
 
 
 def drop_near_duplicates(df: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of ``df`` that stay: one id of each class of near duplicates."""
-    gone = near_duplicates(df, id_column, text_column).where(~F.col("kept")).select(id_column).distinct()
-    return df.join(gone, id_column, "left_anti").select(*df.columns)
+    """The rows of ``df`` that stay: one of each class of near duplicates."""
+    kept = (near_duplicates(df, id_column, text_column, text_hash=True).where("kept")
+            .select(F.col(id_column).alias("_id"), F.col("text_hash").alias("_text")).distinct())
+    rows = df.select(F.struct("*").alias("_row"), F.col(id_column).alias("_id"), F.xxhash64(whole_text(text_column)).alias("_text"))
+    return rows.join(kept, ["_id", "_text"], "left_semi").dropDuplicates(["_id", "_text"]).select("_row.*")

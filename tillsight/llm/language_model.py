@@ -34,6 +34,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -286,6 +287,7 @@ def score_texts(df: DataFrame, learn: str, id_column: str = "doc_id", text_colum
                                                   for c, t in columns.items())], ["id", *columns])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known_words, known_events = pd.Index(hashes), pd.Index(event_keys)  # hash tables, faster than binary search
         for batch in batches:
             for start, texts in w.blocks(batch.column(1)):
                 words, n = w.split(texts), len(texts)
@@ -293,12 +295,12 @@ def score_texts(df: DataFrame, learn: str, id_column: str = "doc_id", text_colum
                 # every text ends with one end mark
                 value = np.insert(words.hashes.view(np.int64), words.upto, END_HASH)
                 owner = np.repeat(np.arange(n), np.diff(words.upto, prepend=0) + 1)
-                at = _find(hashes, value)
+                at = known_words.get_indexer(value)
                 found = at >= 0
                 base = np.bincount(owner[found], base_prices[at[found]], n)
                 own, left = own_words(value, owner)
                 events, begin = running_events(words)
-                place = _find(event_keys, events)
+                place = known_events.get_indexer(events)
                 missing = np.flatnonzero(place < 0)
                 spelled = np.append(prices, 0.0)[place]
                 spelled = np.add.reduceat(spelled, begin)

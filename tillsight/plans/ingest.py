@@ -5,13 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators import cleaning
 from tillsight.operators import export as exp
 from tillsight.operators import features as feat
-from tillsight.plans.workspace import Workspace, _exists, check_features
+from tillsight.plans.workspace import Workspace, _exists, describe_lines, input_state
+from tillsight.sources.parts import PartedTable
 from tillsight.sources.schemas import LINE_COLUMNS
 
 log = logging.getLogger("tillsight")
@@ -61,7 +62,8 @@ def ingested(ws: Workspace) -> DataFrame:
 
 def ingest_invoice_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed, de-duplicated export lines (earliest export kept), appended idempotently."""
-    return ingested(Workspace.of(spark, data_dir))
+    ws = Workspace.of(spark, data_dir)
+    return ingested(getattr(ws, "base", ws))
 
 
 def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,56 +72,67 @@ def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return ws.stage("export_quarantine", lambda: exp.quarantine(ws.table("invoice_export")))
 
 
-# A set of touched customer ids up to this size is broadcast to the scans
-# that pick their lines; a larger set is joined with a shuffle.
-MAX_BROADCAST_IDS = 2_000_000
-
+class RefreshedWorkspace(Workspace):
+    """Stages over the invoice lines and the export lines together, built as an update of the stages without them.
 
-def _refreshed(ws: Workspace) -> DataFrame:
-    """Customer features over invoice lines plus export lines, as an upsert by CustomerID.
-
-    Customers with export lines are re-aggregated from all their lines (both
-    sources, de-duplicated together); every other customer keeps the
-    measures already stored for the invoice lines.  The snapshot and the
-    price cap are global, so the cheap customer-grain finishing step runs
-    over all rows.  The line stages are rewritten to match.
+    Lines lie in buckets by customer.  Only buckets that get export lines are read and rewritten, and only their
+    customers are aggregated again.  The snapshot and the price cap are global, so the last step,
+    one row per customer, runs over all customers.
     """
-    def build():
-        ingested(ws)
-        base = ws.measures()
-        appended = ws.spark.read.parquet(_appended_path(ws)).select(*LINE_COLUMNS)
-        touched = appended.where(F.col("CustomerID").isNotNull()).select("CustomerID").distinct()
-        if touched.count() <= MAX_BROADCAST_IDS:
-            touched = F.broadcast(touched)
-        own_lines = ws.raw_lines().select(*LINE_COLUMNS).join(touched, "CustomerID", "left_semi")
-        classified = ws.stage("refresh_touched_lines", lambda: cleaning.classify_lines(
-            own_lines.unionByName(appended), ws.codes()))
-        sales_t = cleaning.sales_from_classified(classified)
-        canc_t = cleaning.cancellations_from_classified(classified)
-        kept = base.join(touched, "CustomerID", "left_anti")
-        merged = ws.stage("refresh_measures",
-                          lambda: kept.unionByName(feat.customer_measures(sales_t, canc_t)))
-        last = merged.agg(F.max("LastPurchase").alias("m")).first()["m"]
-        snapshot = None if last is None else last + dt.timedelta(days=1)
-        cap = feat.price_cap_of(merged, ws.params.winsor_quantile)
-        # line stages of the combined data: untouched customers' lines plus the recomputed ones
-        lines = ws.classified_lines()
-        old = lines.join(touched, "CustomerID", "left_anti")
-        ws.stage("refresh_sales", lambda: cleaning.sales_from_classified(old).unionByName(sales_t))
-        ws.stage("refresh_cancellations",
-                 lambda: cleaning.cancellations_from_classified(old).unionByName(canc_t))
-        return feat.finish_features(merged, snapshot, cap)
-    df = ws.stage("refreshed_customer_features", build)
-    ws.value("refreshed_checked", lambda: check_features(df))
-    return df
-
-
-def refreshed_stages(ws: Workspace) -> dict[str, DataFrame]:
-    """Sales, cancellations and features over invoice lines plus export lines."""
-    features = _refreshed(ws)
-    return {"sales": ws.written("refresh_sales"), "cancellations": ws.written("refresh_cancellations"), "features": features}
+
+    def __init__(self, base: Workspace):
+        super().__init__(base.spark, base.data_dir, base.settings, ("with exports", input_state(base.spark, base.data_dir)))
+        self.base = base
+
+    def appended(self) -> DataFrame:
+        """The export lines that the invoice lines do not hold yet."""
+        ingested(self.base)
+        path = _appended_path(self.base)
+        if not _exists(self.spark, path):
+            return self.base.raw_lines().select(*LINE_COLUMNS).limit(0)
+        return self.spark.read.parquet(path).select(*LINE_COLUMNS)
+
+    def raw_lines(self) -> DataFrame:
+        return self.base.raw_lines().select(*LINE_COLUMNS).unionByName(self.appended())
+
+    def bucket(self) -> Column:
+        return self.base.bucket()
+
+    def touched(self) -> list[str]:
+        """Buckets of customers with export lines."""
+        def find():
+            rows = self.appended().where("CustomerID is not null").select(self.bucket().cast("string").alias("part")).distinct()
+            return sorted(r["part"] for r in rows.collect())
+        return self.value("touched", find)
+
+    def line_table(self) -> PartedTable:
+        def build():
+            old, new = self.base.line_table(), cleaning.classify_lines(self.appended(), self.codes())
+            together = old.read(self.touched()).select(*new.columns).unionByName(new)
+            merged = together.groupBy(*LINE_COLUMNS, "kind").agg(F.sum("_copies").alias("_copies"))
+            return old.replace(describe_lines(merged), self.bucket(), self.touched())
+        return self.value("line_table", build)
+
+    def measures(self) -> DataFrame:
+        def build():
+            lines = self.line_table().read(self.touched())
+            again = feat.customer_measures(*(lines.where(F.col("kind") == kind) for kind in (cleaning.KIND_SALE, cleaning.KIND_CANCELLATION)))
+            kept = self.base.measures().where(~self.bucket().cast("string").isin(self.touched()))
+            return kept.unionByName(again)
+        return self.stage("customer_measures", build)
+
+    def snapshot(self):
+        def latest():
+            last = self.measures().agg(F.max("LastPurchase").alias("m")).first()["m"]
+            return None if last is None else last + dt.timedelta(days=1)
+        return self.value("snapshot", latest)
+
+    def refreshed(self) -> Workspace:
+        return self
 
 
 def refresh_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer features over invoice lines plus parsed export lines, upserted by CustomerID."""
-    return _refreshed(Workspace.of(spark, data_dir))
+    """Customer features over invoice lines plus parsed export lines, with the line stages updated to match."""
+    ws = Workspace.of(spark, data_dir).refreshed()
+    ws.sales(), ws.cancellations()
+    return ws.features()

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from tillsight.plans import segmentation
-from tillsight.plans.ingest import refreshed_stages
 from tillsight.plans.model import saved_model
 from tillsight.plans.workspace import Workspace
 from tillsight.sources.model_store import save_model
@@ -22,8 +21,8 @@ def publish_stages(spark: SparkSession, data_dir: str, output_dir: str, with_exp
     With ``with_exports`` they cover the export lines too.
     """
     ws = Workspace.of(spark, data_dir)
-    stages = refreshed_stages(ws) if with_exports else {
-        "sales": ws.sales(), "cancellations": ws.cancellations(), "features": ws.features()}
+    ws = ws.refreshed() if with_exports else ws
+    stages = {"sales": ws.sales(), "cancellations": ws.cancellations(), "features": ws.features()}
     return {name: write_stage(df, f"{output_dir.rstrip('/')}/{name}") for name, df in stages.items()}
 
 

@@ -5,7 +5,7 @@ import math
 
 import duckdb
 
-TABLES = ("invoice_lines", "non_product_codes", "scoring_requests", "segment_personas", "invoice_export")
+TABLES = ("invoice_lines", "invoice_archive", "non_product_codes", "scoring_requests", "segment_personas", "invoice_export")
 
 
 def duck(data_dir, sql):

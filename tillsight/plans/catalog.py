@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tillsight.plans import data, explore, ingest, model, segmentation, validation
+from tillsight.plans import data, explore, history, ingest, model, segmentation, validation
 from tillsight.plans import reference_sql as sql
 
 JOBS = {
@@ -71,6 +71,9 @@ JOBS = {
     "ingest_invoice_export": ingest.ingest_invoice_export,
     "export_quarantine": ingest.export_quarantine,
     "refresh_customer_features": ingest.refresh_customer_features,
+    "merge_invoice_history": history.merge_invoice_history,
+    "cohort_retention": history.cohort_retention,
+    "reconcile_returns": history.reconcile_returns,
     "loess_trend": explore.loess_trend,
     "spike_days": explore.spike_days,
     "spike_invoices": explore.spike_invoices,
@@ -113,6 +116,8 @@ REFERENCE_SQL = {
     "export_quarantine": sql.EXPORT_QUARANTINE_SQL,
     "ingest_invoice_export": sql.INGEST_INVOICE_EXPORT_SQL,
     "refresh_customer_features": sql.REFRESH_CUSTOMER_FEATURES_SQL,
+    "merge_invoice_history": sql.MERGE_INVOICE_HISTORY_SQL,
+    "cohort_retention": sql.COHORT_RETENTION_SQL,
     "loess_trend": sql.LOESS_TREND_SQL,
     "spike_days": sql.SPIKE_DAYS_SQL,
     "spike_invoices": sql.SPIKE_INVOICES_SQL,

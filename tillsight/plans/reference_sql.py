@@ -439,3 +439,22 @@ SELECT CAST(row_number() OVER (ORDER BY revenue DESC, StockCode NULLS LAST, Desc
        StockCode, Description, revenue, quantity, invoices
 FROM per ORDER BY revenue DESC, StockCode NULLS LAST, Description LIMIT 8
 """
+
+MERGE_INVOICE_HISTORY_SQL = """
+SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country, bool_and(fresh) AS added
+FROM (SELECT *, false AS fresh FROM invoice_archive UNION ALL BY NAME SELECT *, true AS fresh FROM invoice_lines)
+GROUP BY ALL
+"""
+
+COHORT_RETENTION_SQL = "WITH raw_lines AS (SELECT * FROM invoice_archive UNION ALL BY NAME SELECT * FROM invoice_lines)," + _STAGES_BODY + """,
+bought AS (SELECT DISTINCT CustomerID, CAST(date_trunc('month', InvoiceDate) AS DATE) AS month FROM sales),
+cohorts AS (SELECT CustomerID, min(month) AS cohort_month FROM bought GROUP BY CustomerID),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY cohort_month),
+grid AS (SELECT cohort_month, cohort_size, CAST(unnest(range(CAST(cohort_month + INTERVAL 1 MONTH AS TIMESTAMP),
+           (SELECT max(month) FROM bought) + INTERVAL 1 DAY, INTERVAL 1 MONTH)) AS DATE) AS month FROM sizes)
+SELECT g.cohort_month, g.month, CAST(datediff('month', g.cohort_month, g.month) AS INTEGER) AS months_since, cohort_size,
+       count(b.CustomerID) AS active, count(b.CustomerID) / cohort_size AS retention
+FROM grid g JOIN cohorts c ON c.cohort_month = g.cohort_month
+LEFT JOIN bought b ON b.CustomerID = c.CustomerID AND b.month = g.month
+GROUP BY g.cohort_month, g.month, cohort_size
+"""

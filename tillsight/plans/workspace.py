@@ -40,7 +40,7 @@ _SETTINGS: dict = {}
 # Lines are laid out by customer in buckets of about so many lines.
 BUCKET_LINES = 2_000_000
 MIN_BUCKETS, MAX_BUCKETS = 16, 8192
-INPUT_TABLES = ("invoice_lines", "invoice_export", "scoring_requests", "segment_personas", "non_product_codes")
+INPUT_TABLES = ("invoice_lines", "invoice_archive", "invoice_export", "scoring_requests", "segment_personas", "non_product_codes")
 
 
 @dataclass(frozen=True)

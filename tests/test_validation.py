@@ -103,3 +103,20 @@ def test_best_match_of_a_split_group():
 def test_cells_stay_below_their_limit(spark):
     df = spark.range(6000).selectExpr("id", "rand(1) as PC1", "randn(2) as PC2")
     assert df.select(hierarchy.grid_cell(df, COLS, 500)).distinct().count() <= 500
+
+
+def test_cells_stay_small_beside_outliers(spark):
+    # three groups within one unit, and a few points a million units away
+    rng = np.random.default_rng(8)
+    x = np.concatenate([rng.normal(c, 0.02, (900, 2)) for c in ((0, 0), (1, 0), (0, 1))] + [rng.uniform(-1e6, 1e6, (3, 2))])
+    df = spark.createDataFrame(pd.DataFrame({"id": np.arange(len(x)), "PC1": x[:, 0], "PC2": x[:, 1]}))
+    cells = hierarchy.grid_cells(df, COLS, 200)
+    assert len(cells.starts) <= 200 and cells.radius < 0.05
+    _, index = cells.locate(x)
+    centre = np.stack([np.bincount(index, column) for column in x.T], 1) / np.bincount(index)[:, None]
+    spread = np.sqrt(np.bincount(index, ((x - centre[index]) ** 2).sum(1)) / np.bincount(index))
+    assert spread.max() <= cells.radius * (1 + 1e-6) + 1e-6
+    found = hierarchy.cluster_points(df, COLS, 6, m=200).orderBy("id").toPandas()
+    for linkage in hierarchy.LINKAGES:  # exact linkage of all points, where single points merge last
+        exact = hierarchy.cut(hierarchy.nn_chain(x, np.ones(len(x)), linkage), len(x), 6)
+        assert (found[linkage] - 1 == exact).all()

@@ -1,23 +1,29 @@
 """Agglomerative (Ward, complete, average) clustering in two phases.
 
-Spark pools the points in grid cells, at most ``m`` of them at every size of
-input.  The merge tree is built on these weighted cells with the
+Spark pools the points in at most ``m`` cells, each with its size, sum and sum of
+squares.  These add up over tasks and over cells, so the cells form a tree: a pass
+splits the cells of largest radius into halves along every axis, until ``m`` cells are used up
+or all points of each cell are equal.  Cells are therefore small where points are
+dense, however far outliers lie, and ``Cells.radius`` bounds how far points are from their cell's centre.
+
+The merge tree is built on these weighted cells with the
 nearest-neighbour chain algorithm and Lance-Williams updates (O(m^2) time and
 memory, independent of the number of rows), cut into k groups, and the cut
 is joined back to every point as a broadcast table of at most ``m`` rows.
 
-Ward merges of cells are exact given the cells (the Ward distance depends only
-on sizes and centroids).  Complete and average linkage use distances between
-centroids, an approximation where a cell holds more than one point.
+With at most ``m`` distinct points the result is exact.  Beyond that, Ward merges of cells are exact given the
+cells; complete and average linkage measure distances between cell centres,
+which differ from those between points by twice the radius at most.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.session import ship_package
@@ -26,25 +32,87 @@ LINKAGES = ("ward", "complete", "average")
 DEFAULT_M = 4096
 
 
-def grid_cell(points: DataFrame, cols: Sequence[str], m: int = DEFAULT_M):
-    """The grid cell of a point, as an expression with at most ``m`` distinct values over ``points``."""
-    ext = points.agg(*[F.min(c).alias(f"lo{i}") for i, c in enumerate(cols)],
-                     *[F.max(c).alias(f"hi{i}") for i, c in enumerate(cols)]).first()
-    if ext["lo0"] is None:
-        return F.lit("")
-    span = np.array([max(ext[f"hi{i}"] - ext[f"lo{i}"], 1e-12) for i in range(len(cols))])
-    # a finer grid than m cells over the whole box: most of the box is empty
-    width = float(np.prod(span) / (8 * m)) ** (1.0 / len(cols))
+class Cells:
+    """Nested cells of points: each is a range of codes that interleave the bits of all coordinates."""
+
+    def __init__(self, low: np.ndarray, high: np.ndarray):
+        self.low, self.span = low, np.maximum(high - low, 1e-300)
+        self.bits = 62 // len(low)
+        self.starts, self.levels = np.zeros(1, np.int64), np.zeros(1, np.int64)
+        self.radius = math.inf
+
+    def locate(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The code of each point and the index of its cell."""
+        steps = np.minimum((points - self.low) / self.span * 2.0 ** self.bits, 2.0 ** self.bits - 1).astype(np.int64)
+        code = np.zeros(len(points), np.int64)
+        for bit in reversed(range(self.bits)):
+            for column in steps.T:
+                code = code << 1 | column >> bit & 1
+        return code, np.searchsorted(self.starts, code, "right") - 1
+
+    def column(self, cols: Sequence[str], split: np.ndarray | None = None) -> Column:
+        """The start of each point's cell; with ``split``, that of the half to be made of such a cell, and null for the others."""
+        starts, levels, dims = self.starts, self.levels, len(cols)
+
+        @F.pandas_udf("long")
+        def cell(*values: pd.Series) -> pd.Series:
+            code, index = self.locate(np.stack([v.to_numpy(float) for v in values], 1))
+            if split is None:
+                return pd.Series(starts[index])
+            rest = dims * (self.bits - levels[index] - 1)
+            return pd.Series(np.where(split[index], code >> rest << rest, -1)).where(split[index])
+        return cell(*(F.col(c).cast("double") for c in cols))
+
+
+def grid_cells(points: DataFrame, cols: Sequence[str], m: int = DEFAULT_M) -> Cells:
+    """At most ``m`` cells of small radius over all points."""
+    ship_package(points.sparkSession)
+    ends = points.agg(*[f(c) for f in (F.min, F.max) for c in cols]).first()
+    if ends[0] is None:
+        return Cells(np.zeros(len(cols)), np.ones(len(cols)))
+    cells = Cells(*np.array(ends, float).reshape(2, -1))
+    radii = np.array([math.inf])
     while True:
-        cell = F.concat_ws(":", *[F.floor(F.col(c) / F.lit(width)).cast("string") for c in cols])
-        if points.select(cell).distinct().count() <= m:
-            return cell
-        width *= 1.25
+        widest = radii.max()
+        split = (radii >= widest / 2) & (cells.levels < cells.bits) & (radii > 0)
+        if not split.any():
+            break
+        sums = [F.sum(c).alias(f"s{i}") for i, c in enumerate(cols)] + [F.sum(F.col(c) * F.col(c)).alias(f"q{i}") for i, c in enumerate(cols)]
+        found = (points.withColumn("cell", cells.column(cols, split)).where("cell is not null")
+                 .groupBy("cell").agg(F.count(F.lit(1)).alias("n"), *sums, *[F.max(c) - F.min(c) for c in cols]).toPandas())
+        parts = found.to_numpy(float)
+        dims = len(cols)
+        n, total, squares, width = parts[:, 1:2], parts[:, 2:2 + dims], parts[:, 2 + dims:2 + 2 * dims], parts[:, 2 + 2 * dims:]
+        spread = np.maximum((squares / n - (total / n) ** 2).sum(1), 0)
+        # equal points have no radius, whatever rounding makes of their sums
+        radius = np.where((width == 0).all(1), 0, np.maximum(np.sqrt(spread), 1e-150))
+        starts = found["cell"].to_numpy(np.int64)
+        parent = np.searchsorted(cells.starts, starts, "right") - 1
+        # the widest cells are split first, as far as the limit allows
+        order = np.flatnonzero(split)[np.argsort(-radii[split], kind="stable")]
+        grown = np.cumsum(np.bincount(parent, minlength=len(radii))[order] - 1) + len(radii)
+        done = np.zeros(len(radii), bool)
+        done[order[:np.searchsorted(grown, m, "right")]] = True
+        if not done.any():
+            break
+        new = done[parent]
+        starts, levels = np.append(cells.starts[~done], starts[new]), np.append(cells.levels[~done], cells.levels[parent[new]] + 1)
+        place = np.argsort(starts)
+        cells.starts, cells.levels, radii = starts[place], levels[place], np.append(radii[~done], radius[new])[place]
+        if len(radii) >= m or not done[split].all():
+            break
+    cells.radius = float(radii.max())
+    return cells
+
+
+def grid_cell(points: DataFrame, cols: Sequence[str], m: int = DEFAULT_M) -> Column:
+    """The cell of a point, as an expression with at most ``m`` distinct values over ``points``."""
+    return grid_cells(points, cols, m).column(cols)
 
 
 def summarise(points: DataFrame, cols: Sequence[str], cell, *keys: str) -> DataFrame:
     """Size ``n`` and centroid ``c0..`` of every cell (per value of ``keys``)."""
-    return points.groupBy(*keys, cell.alias("cell")).agg(
+    return points.withColumn("cell", cell).groupBy(*keys, "cell").agg(
         F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"c{i}") for i, c in enumerate(cols)])
 
 
@@ -174,7 +242,7 @@ def cluster_points(points: DataFrame, cols: Sequence[str], k: int, linkages: Seq
         for c, gidx in zip(cells, groups):
             table[c].append(int(gidx))
     lab = spark.createDataFrame([(c, *v) for c, v in table.items()],
-                                "cell string, " + ", ".join(f"_{lk} int" for lk in linkages))
+                                "cell long, " + ", ".join(f"_{lk} int" for lk in linkages))
     # at most m rows: broadcast back to every point
     joined = points.withColumn("cell", cell).join(F.broadcast(lab), "cell")
     # renumber groups by the smallest id they contain

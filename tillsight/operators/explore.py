@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.columns import is_missing, tidy_description, weekday_order
 from tillsight.operators.ordering import mid_ranks, ordered_positions
+from tillsight.session import ship_package
 
 CORRELATION_FEATURES = ("Recency", "Frequency", "GrossMonetary", "NetMonetary", "TotalQuantity",
                         "UniqueProducts", "AvgUnitPrice_winsor", "AvgOrderValue", "AvgOrderItems",
@@ -73,18 +75,6 @@ def net_spend_histogram(features: DataFrame, bins: int = 60) -> DataFrame:
             .select("bin", "lower", "upper", "customers", F.col("dropped").cast("long")))
 
 
-def _pairs(features: Sequence[str]):
-    return list(combinations_with_replacement(range(len(features)), 2))
-
-
-def _pair_frame(df: DataFrame, features: Sequence[str], x_of, y_of) -> DataFrame:
-    """Long table (feature_a, feature_b, x, y) over unordered pairs incl. the diagonal."""
-    structs = [F.struct(F.lit(features[i]).alias("feature_a"), F.lit(features[j]).alias("feature_b"),
-                        x_of(features[i], features[j]).alias("x"), y_of(features[i], features[j]).alias("y"))
-               for i, j in _pairs(features)]
-    return df.select(F.explode(F.array(*structs)).alias("p")).select("p.*")
-
-
 def _correlate(pairs: DataFrame, out_col: str) -> DataFrame:
     """Pearson r per pair over complete rows, with both orientations in the output."""
     complete = pairs.where(~is_missing("x") & ~is_missing("y"))
@@ -112,9 +102,53 @@ def _with_all_pairs(res: DataFrame, features: Sequence[str], out_col: str) -> Da
         "feature_a", "feature_b", out_col, F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))
 
 
+def co_moments(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Sums over the rows in which both of two features are known, for every ordered pair (``i``, ``j``).
+
+    Each task adds up matrices, so no row is copied per pair.  Values are taken relative to the
+    feature's minimum, which keeps the sums of constant features exact.
+    """
+    ship_package(df.sparkSession)
+    values = [F.when(~is_missing(F.col(f).cast("double")), F.col(f).cast("double")).alias(f"v{i}") for i, f in enumerate(features)]
+    known = df.select(*values)
+    base = np.array([low or 0.0 for low in known.agg(*[F.min(c) for c in known.columns]).first()])
+    names = ["n", "x", "xx", "xy", "low", "high"]
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = None
+        for pdf in batches:
+            x = pdf.to_numpy(float) - base
+            there = ~np.isnan(x)
+            zero, mask = np.where(there, x, 0.0), there.astype(float)
+            sums = np.stack([mask.T @ mask, zero.T @ mask, (zero ** 2).T @ mask, zero.T @ zero])
+            # the range of each feature where the other is known
+            low, high = (np.stack([reduce(np.where(there[:, [j]] & there, x, empty), 0, initial=empty) for j in range(len(base))], 1)
+                         for reduce, empty in ((np.min, np.inf), (np.max, -np.inf)))
+            total = (sums, low, high) if total is None else (total[0] + sums, np.minimum(total[1], low), np.maximum(total[2], high))
+        if total is not None:
+            i, j = np.indices((len(base), len(base)))
+            yield pd.DataFrame({"i": i.ravel(), "j": j.ravel(), **{c: m.ravel() for c, m in zip(names, [*total[0], *total[1:]])}})
+    parts = known.mapInPandas(add_up, "i int, j int, " + ", ".join(f"{c} double" for c in names))
+    return parts.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in names[:4]], F.min("low").alias("low"), F.max("high").alias("high"))
+
+
+def _matrix(df: DataFrame, features: Sequence[str], out_col: str) -> DataFrame:
+    """Pearson r of every pair of features over the rows that have both."""
+    m = co_moments(df, features)
+    other = m.select(F.col("i").alias("j"), F.col("j").alias("i"), F.col("x").alias("y"), F.col("xx").alias("yy"),
+                     (F.col("low") < F.col("high")).alias("y_varies"))
+    both = m.join(other, ["i", "j"])
+    n = F.col("n")
+    spread = F.sqrt((F.col("xx") - F.col("x") ** 2 / n) * (F.col("yy") - F.col("y") ** 2 / n))
+    r = (F.when((n < 2) | (F.col("low") >= F.col("high")) | ~F.col("y_varies"), F.lit(None)).when(F.col("i") == F.col("j"), F.lit(1.0))
+         .otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.col("xy") - F.col("x") * F.col("y") / n, spread)))))
+    name = F.array(*map(F.lit, features))
+    return both.select(F.get(name, F.col("i")).alias("feature_a"), F.get(name, F.col("j")).alias("feature_b"),
+                       r.cast("double").alias(out_col), n.cast("long").alias("n"))
+
+
 def pearson_matrix(df: DataFrame, features: Sequence[str] = CORRELATION_FEATURES) -> DataFrame:
-    pairs = _pair_frame(df, features, lambda a, b: F.col(a).cast("double"), lambda a, b: F.col(b).cast("double"))
-    return _with_all_pairs(_correlate(pairs, "r"), features, "r")
+    return _with_all_pairs(_matrix(df, features, "r"), features, "r")
 
 
 def spearman_matrix(df: DataFrame, features: Sequence[str] = CORRELATION_FEATURES,
@@ -135,8 +169,7 @@ def spearman_matrix(df: DataFrame, features: Sequence[str] = CORRELATION_FEATURE
                                                      for f in full])).alias("s")).select(id_col, "s.*")
         ranks = mid_ranks(long, "v", ["feature"])
         wide = ranks.groupBy(id_col).pivot("feature", list(full)).agg(F.first("rank"))
-        pairs = _pair_frame(wide, full, lambda a, b: F.col(a), lambda a, b: F.col(b))
-        frames.append(_correlate(pairs, "rho"))
+        frames.append(_matrix(wide, full, "rho"))
     if partial:
         structs = []
         for a in features:

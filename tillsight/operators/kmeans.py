@@ -190,8 +190,8 @@ def initial_centroids(points: DataFrame, cols: list[str], runs: list[Run], seed:
         by_ds[g[0]].append(g)
 
     def cand(batches):
+        kept = {}  # the points with the smallest hashes so far, per group
         for pdf in batches:
-            out = []
             for ds, gs in by_ds.items():
                 sel = pdf[pdf["dataset"] == ds]
                 if len(sel) == 0:
@@ -200,14 +200,16 @@ def initial_centroids(points: DataFrame, cols: list[str], runs: list[Run], seed:
                 x = sel[cols].to_numpy(dtype=np.float64)
                 for g in gs:
                     h = hash_uniform(ids, seed, 7_919 * g[2] + 17)
-                    if g[1] >= 0:
-                        h = np.where(in_resample(ids, seed, g[1]), h, np.inf)
-                    top = np.argsort(h, kind="stable")[:kmax[g]]
-                    for i in top:
-                        if np.isfinite(h[i]):
-                            out.append((gid[g], float(h[i]), int(ids[i]), *[float(v) for v in x[i]]))
-            if out:
-                yield pd.DataFrame(out, columns=["g", "h", "id", *[f"x{i}" for i in range(d)]])
+                    member = in_resample(ids, seed, g[1]) if g[1] >= 0 else np.ones(len(ids), bool)
+                    rows = [h[member], ids[member], x[member]]
+                    if g in kept:
+                        rows = [np.concatenate(both) for both in zip(kept[g], rows)]
+                    first = np.lexsort((rows[1], rows[0]))[:kmax[g]]
+                    kept[g] = [values[first] for values in rows]
+        if kept:
+            h, ids, x = (np.concatenate(parts) for parts in zip(*kept.values()))
+            of = np.repeat([gid[g] for g in kept], [len(rows[0]) for rows in kept.values()])
+            yield pd.DataFrame({"g": of, "h": h, "id": ids, **{f"x{i}": column for i, column in enumerate(x.T)}})
 
     schema = "g long, h double, id long, " + ", ".join(f"x{i} double" for i in range(d))
     c = points.select("id", "dataset", *cols).mapInPandas(cand, schema)

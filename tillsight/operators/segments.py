@@ -40,14 +40,17 @@ def assignments(assign: DataFrame, labels: DataFrame, k: int, source: str = "kme
                     F.lit(int(k)).cast("int").alias("k")))
 
 
-def attach(df: DataFrame, assign: DataFrame, id_col: str = "CustomerID", expect_rows: int | None = None) -> DataFrame:
-    """Inner join of segment letters; fails when the row count changes."""
-    out = df.join(assign.select(id_col, "cluster"), id_col).select(*df.columns, "cluster")
-    if expect_rows is not None:
-        got = out.count()
-        if got != expect_rows:
-            raise ValueError(f"attaching segments changed the row count: {expect_rows} -> {got}")
-    return out
+def attach(df: DataFrame, assign: DataFrame, id_col: str = "CustomerID") -> DataFrame:
+    """Inner join of segment letters."""
+    return df.join(assign.select(id_col, "cluster"), id_col).select(*df.columns, "cluster")
+
+
+def check_attached(attached: DataFrame, df: DataFrame) -> DataFrame:
+    """``attached``, which must have as many rows as the table that got the letters."""
+    expected, got = df.count(), attached.count()
+    if got != expected:
+        raise ValueError(f"attaching segments changed the row count: {expected} -> {got}")
+    return attached
 
 
 def centroids_table(scores: DataFrame, assign: DataFrame, pcs: Sequence[str], key: str = "cluster") -> DataFrame:

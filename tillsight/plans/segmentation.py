@@ -120,18 +120,17 @@ def assignments(ws: Workspace) -> DataFrame:
     return df
 
 
+def _with_letters(ws: Workspace, name: str, df: DataFrame) -> DataFrame:
+    """A stage with segment letters; rows are counted once it is written, so the join runs once."""
+    return ws.value(f"checked_{name}", lambda: sg.check_attached(ws.stage(name, lambda: sg.attach(df, assignments(ws))), df))
+
+
 def labelled(ws: Workspace) -> DataFrame:
-    def build():
-        feats = ws.features()
-        return sg.attach(feats, assignments(ws), expect_rows=feats.count())
-    return ws.stage("labelled_features", build)
+    return _with_letters(ws, "labelled_features", ws.features())
 
 
 def segment_sales(ws: Workspace) -> DataFrame:
-    def build():
-        sales = ws.sales()
-        return sg.attach(sales, assignments(ws), expect_rows=sales.count())
-    return ws.stage("segment_sales_lines", build)
+    return _with_letters(ws, "segment_sales_lines", ws.sales())
 
 
 # ---- jobs ---------------------------------------------------------------------

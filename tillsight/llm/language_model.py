@@ -48,8 +48,10 @@ ORDER = 5
 SHORT = 2
 # So many of the most frequent words and events are looked up without a join.
 COMMON_WORDS = 1_000_000
-COMMON_EVENTS = 4_000_000
-TALLY_KEYS = 1 << 21
+COMMON_EVENTS = 2_000_000
+TALLY_KEYS = 1 << 20
+# Texts are read in blocks of about so many bytes, which bounds the memory of a task.
+BLOCK_BYTES = 1 << 20
 SMOOTHING = 0.1
 # What a count within the text gives up to the training texts.
 OWN_DISCOUNT = 0.95
@@ -114,7 +116,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array(np.full(len(key), is_event)), pa.array(key), pa.array(n)], ["is_event", "key", "n"])
     tallies = {False: Tally(), True: Tally()}
     for batch in batches:
-        for start, texts in w.blocks(batch.column(0)):
+        for start, texts in w.blocks(batch.column(0), BLOCK_BYTES):
             learn = batch.column(1).slice(start, len(texts)).to_numpy(zero_copy_only=False)
             for learned in (True, False):
                 chosen = texts.filter(pa.array(learn == learned))
@@ -289,7 +291,7 @@ def score_texts(df: DataFrame, learn: str, id_column: str = "doc_id", text_colum
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known_words, known_events = pd.Index(hashes), pd.Index(event_keys)  # hash tables, faster than binary search
         for batch in batches:
-            for start, texts in w.blocks(batch.column(1)):
+            for start, texts in w.blocks(batch.column(1), BLOCK_BYTES):
                 words, n = w.split(texts), len(texts)
                 ids, same = batch.column(0).slice(start, n), w.sequence_hash(words, 1).view(np.int64)
                 # every text ends with one end mark

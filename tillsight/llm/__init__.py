@@ -2,6 +2,6 @@
 
 Each module holds one operator on a table of documents (or conversations):
 finding personal data, chat formatting, byte-level BPE, sequence packing,
-quality scores, exact, near and line de-duplication, fingerprints and
-language-model scores.  ``jobs`` applies them to the tables of a folder.
+quality scores, exact, near and line de-duplication, fingerprints,
+language-model scores, hard negatives, web archives and token alignment.  ``jobs`` applies them to the tables of a folder.
 """

@@ -81,7 +81,8 @@ class RefreshedWorkspace(Workspace):
     """
 
     def __init__(self, base: Workspace):
-        super().__init__(base.spark, base.data_dir, base.settings, ("with exports", input_state(base.spark, base.data_dir)))
+        super().__init__(base.spark, base.data_dir, base.params, base.model_path, base.store,
+                         ("with exports", input_state(base.spark, base.data_dir)))
         self.base = base
 
     def appended(self) -> DataFrame:

@@ -55,14 +55,14 @@ class Settings:
 class Workspace:
     """Memoised stage tables for one (session, input folder)."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = Settings(), state: tuple = ()):
+    def __init__(self, spark: SparkSession, data_dir: str, params: SegmentationParams = DEFAULT_PARAMS,
+                 model_path: str | None = None, store: str | None = None, state: tuple = ()):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
-        self.settings = settings
-        self.params = settings.params
-        self.model_path = settings.model_path
-        self.store = settings.store and settings.store.rstrip("/")
-        place = hashlib.sha1(repr((os.path.abspath(self.data_dir), *((settings.params, state) if self.store else ()))).encode()).hexdigest()[:16]
+        self.params = params
+        self.model_path = model_path
+        self.store = store and store.rstrip("/")
+        place = hashlib.sha1(repr((os.path.abspath(self.data_dir), *((params, state) if self.store else ()))).encode()).hexdigest()[:16]
         self.root = f"{self.store}/stages/{place}" if self.store else run_folder(spark, f"stages-{place}")
         self._stages: dict[str, DataFrame] = {}
         self._values: dict[str, object] = {}
@@ -88,7 +88,7 @@ class Workspace:
             tables_now = input_state(spark, data_dir)
             state = (settings, tables_now)
             if place not in _WORKSPACES or _WORKSPACES[place][0] != state:
-                ws = cls(spark, data_dir, settings, tables_now)
+                ws = cls(spark, data_dir, settings.params, settings.model_path, settings.store, tables_now)
                 _WORKSPACES[place] = (state, ws.refreshed() if settings.with_exports else ws)
             return _WORKSPACES[place][1]
 

@@ -96,6 +96,15 @@ def tidy_descriptions(df: DataFrame, width: int = 35, col: str = "Description")
     return df.withColumn("display", tidy_description(col, width))
 
 
+def tag_lines(lines: DataFrame, codes=None) -> DataFrame:
+    """Add ``kind``: sale / cancellation / non_product / non_positive."""
+    kind = (F.when(F.col("_non_product"), F.lit(KIND_NON_PRODUCT))
+            .when(starts_with_capital_c("InvoiceNo"), F.lit(KIND_CANCELLATION))
+            .when(positive("Quantity") & positive("UnitPrice"), F.lit(KIND_SALE))
+            .otherwise(F.lit(KIND_NON_POSITIVE)))
+    return non_product_flag(lines, codes).withColumn("kind", kind).drop("_non_product")
+
+
 def classify_lines(raw: DataFrame, codes=None) -> DataFrame:
     """Distinct customer lines with their copy count and the step that removes them.
 
@@ -107,12 +116,7 @@ def classify_lines(raw: DataFrame, codes=None) -> DataFrame:
     # a scan with fewer splits than cores is hash-spread on the de-duplication
     # key; the aggregation below then needs no further exchange
     lines = spread(lines, *LINE_COLUMNS)
-    flagged = non_product_flag(lines, codes)
-    kind = (F.when(F.col("_non_product"), F.lit(KIND_NON_PRODUCT))
-            .when(starts_with_capital_c("InvoiceNo"), F.lit(KIND_CANCELLATION))
-            .when(positive("Quantity") & positive("UnitPrice"), F.lit(KIND_SALE))
-            .otherwise(F.lit(KIND_NON_POSITIVE)))
-    tagged = flagged.withColumn("kind", kind).drop("_non_product")
+    tagged = tag_lines(lines, codes)
     return tagged.groupBy(*LINE_COLUMNS, "kind").agg(F.count(F.lit(1)).alias("_copies"))
 
 

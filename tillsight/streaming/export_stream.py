@@ -9,33 +9,23 @@ overwrite mode makes a replayed batch after a restart idempotent, and the
 stream checkpoint records which files were consumed, so nothing is lost or
 counted twice.  The stream keeps no unbounded state of its own.
 
-Derived results are updated per batch:
-
-* customer features: customers with lines in the batch are re-aggregated
-  from all their lines, the others keep their stored measures (kept per
-  batch id, so a replay is idempotent); the global snapshot and price cap are
-  then applied in one customer-grain pass that replaces the feature table;
-* daily revenue: the new sales lines are reduced to (Date, InvoiceNo) partial
-  sums per batch, and the per-day result adds up the partials, so a line that
-  arrives weeks late lands on its own day.
+Daily revenue is kept current per batch: the new sales lines are reduced to
+(Date, InvoiceNo) partial sums, and the per-day result adds up the partials, so
+a line that arrives weeks late lands on its own day.  Customer measures have
+their own stream in ``customer_state``.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.columns import ntz_literal
 from tillsight.operators import cleaning
 from tillsight.operators import export as exp
-from tillsight.operators import features as feat
 from tillsight.sources.schemas import EXPORT_CSV, INVOICE_EXPORT, LINE_COLUMNS
 
 LATE_DAYS = 35
-# A set of touched customer ids up to this size is broadcast to the line scan.
-MAX_BROADCAST_IDS = 2_000_000
 
 
 def read_export_stream(spark: SparkSession, path: str, fmt: str = "parquet", files_per_trigger: int = 8) -> DataFrame:
@@ -62,8 +52,6 @@ class ExportStreamState:
         self.lines = f"{self.root}/lines"
         self.quarantine = f"{self.root}/quarantine"
         self.daily_partials = f"{self.root}/daily_partials"
-        self.features = f"{self.root}/customer_features"
-        self.measures = f"{self.root}/customer_measures"
         self.checkpoint = f"{self.root}/checkpoint"
 
 
@@ -95,48 +83,6 @@ def ingest_batch(batch: DataFrame, epoch: int, state: ExportStreamState) -> Data
     return spark.read.parquet(f"{state.lines}/batch={epoch}")
 
 
-def all_lines(spark: SparkSession, state: ExportStreamState) -> DataFrame:
-    return spark.read.parquet(state.lines).select(*LINE_COLUMNS)
-
-
-def rebuild_features(spark: SparkSession, state: ExportStreamState, codes, epoch: int | None = None,
-                     new_lines: DataFrame | None = None) -> DataFrame:
-    """Bring the customer feature table up to date after a batch (an upsert by CustomerID).
-
-    Customer measures are kept per batch id (``measures/v=<id>``).  Customers
-    with lines in the batch are re-aggregated from all their lines; the
-    others keep the previous version's measures.  The snapshot and the price
-    cap are global, so the customer-grain finish runs over all rows and
-    replaces the feature table.  Without ``epoch`` everything is rebuilt.
-    """
-    lines = all_lines(spark, state)
-    previous = None
-    if epoch is not None and _exists(spark, state.measures):
-        versions = spark.read.parquet(state.measures).where(F.col("v") < epoch)
-        last = versions.agg(F.max("v")).first()[0]
-        if last is not None:
-            previous = versions.where(F.col("v") == last).drop("v")
-    if previous is not None and new_lines is not None:
-        touched = new_lines.where(F.col("CustomerID").isNotNull()).select("CustomerID").distinct()
-        if touched.count() <= MAX_BROADCAST_IDS:
-            touched = F.broadcast(touched)
-        own = lines.join(touched, "CustomerID", "left_semi")
-        sales, cancellations = cleaning.clean_lines(own, codes)
-        fresh = feat.customer_measures(sales, cancellations)
-        measures = previous.join(touched, "CustomerID", "left_anti").unionByName(fresh)
-    else:
-        sales, cancellations = cleaning.clean_lines(lines, codes)
-        measures = feat.customer_measures(sales, cancellations)
-    version = epoch if epoch is not None else 0
-    measures.write.mode("overwrite").parquet(f"{state.measures}/v={version}")
-    stored = spark.read.parquet(f"{state.measures}/v={version}")
-    last_sale = stored.agg(F.max("LastPurchase").alias("m")).first()["m"]
-    snapshot = None if last_sale is None else last_sale + dt.timedelta(days=1)
-    cap = feat.price_cap_of(stored)
-    feat.finish_features(stored, snapshot, cap).write.mode("overwrite").parquet(state.features)
-    return spark.read.parquet(state.features)
-
-
 def daily_partials(batch_lines: DataFrame, earlier: DataFrame | None, codes) -> DataFrame:
     """(Date, InvoiceNo) revenue and line counts of the batch's new sales lines.
 
@@ -154,8 +100,7 @@ def daily_partials(batch_lines: DataFrame, earlier: DataFrame | None, codes) ->
 
 
 def run_export_stream(spark: SparkSession, source: str, state_dir: str, codes, fmt: str = "parquet",
-                      files_per_trigger: int = 8, features: bool = True, daily: bool = True,
-                      until_caught_up: bool = True):
+                      files_per_trigger: int = 8, until_caught_up: bool = True):
     """Start (or resume from the checkpoint) the export stream; returns the query handle.
 
     With ``until_caught_up`` the stream processes every file present and stops
@@ -166,15 +111,12 @@ def run_export_stream(spark: SparkSession, source: str, state_dir: str, codes, f
 
     def handle(batch: DataFrame, epoch: int) -> None:
         lines = ingest_batch(batch, epoch, state)
-        if daily:
-            rng = lines.agg(F.min("InvoiceDate").alias("lo"), F.max("InvoiceDate").alias("hi")).first()
-            earlier = None
-            if rng["lo"] is not None:
-                earlier = _earlier_lines(spark, state, epoch, rng["lo"], rng["hi"])
-            daily_partials(lines.select(*LINE_COLUMNS), earlier, codes).write.mode("overwrite").parquet(
-                f"{state.daily_partials}/batch={epoch}")
-        if features:
-            rebuild_features(spark, state, codes, epoch, lines.select(*LINE_COLUMNS))
+        rng = lines.agg(F.min("InvoiceDate").alias("lo"), F.max("InvoiceDate").alias("hi")).first()
+        earlier = None
+        if rng["lo"] is not None:
+            earlier = _earlier_lines(spark, state, epoch, rng["lo"], rng["hi"])
+        daily_partials(lines.select(*LINE_COLUMNS), earlier, codes).write.mode("overwrite").parquet(
+            f"{state.daily_partials}/batch={epoch}")
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", state.checkpoint)
     writer = writer.trigger(availableNow=True) if until_caught_up else writer.trigger(processingTime="1 minute")
@@ -188,7 +130,3 @@ def daily_revenue(spark: SparkSession, state_dir: str) -> DataFrame:
     return parts.groupBy("Date").agg(F.sum("revenue").alias("revenue"),
                                      F.count_distinct("InvoiceNo").alias("invoices"),
                                      F.sum("lines").cast("long").alias("lines"))
-
-
-def customer_features(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.parquet(ExportStreamState(state_dir).features)

@@ -3,6 +3,7 @@
 import hashlib
 import re
 
+import xxhash
 from pyspark.sql import functions as F
 
 from tillsight.llm import exact_dedup, fingerprint, line_dedup, pii
@@ -80,3 +81,31 @@ def test_fingerprints_add_up(spark):
                      (fingerprint.combine(p["a"], p["d"], remove=True) == p["c"]).alias("remove"), (p["a"] == p["c"]).alias("part"),
                      fingerprint.likeness(p["a"], p["b"]).alias("same")).first()
     assert tuple(got) == (True, True, True, False, 1.0)
+
+
+def _fingerprint(text):
+    """The fingerprint from a plain reading of the text."""
+    def hashed(*parts):
+        seed = 42
+        for part in parts:
+            seed = xxhash.xxh64_intdigest(part, seed)
+        return seed
+
+    paragraphs = (text or "").split("\n")
+    identity = [sum(hashed(k.to_bytes(4, "little"), p.encode()) for p in paragraphs) % 2**60 for k in range(4)]
+    pairs = [hashed(a.encode(), b.encode()) for p in paragraphs for words in [p.split(" ")] for a, b in zip(words, [*words[1:], "\n"])]
+    return [*identity, len(pairs), *(sum(h >> k + 20 * i & 1 for h in pairs) for k in range(16) for i in range(3))]
+
+
+def test_fingerprints_match_plain_counts_across_blocks(docs):
+    texts = [None, "", "\n", "a  b \n\n é c", " ".join(map(str, range(5000))), "\n".join(f"line {i % 7}" for i in range(3000)),
+             "x" * 100_000, " " * 2048, "w " * 1023 + "w", "w " * 1024 + "w"]
+    rows = {r["doc_id"]: r["fingerprint"] for r in fingerprint.add_fingerprints(docs(texts)).collect()}
+    assert [rows[i] for i in range(len(texts))] == [_fingerprint(t) for t in texts]
+
+
+def test_fingerprint_of_millions_of_words_has_no_overflow(spark):
+    text = F.repeat(F.lit("same words "), 1_500_000)
+    got = spark.range(1).select(fingerprint.fingerprint(text).alias("p")).first()["p"]
+    assert got[fingerprint.IDENTITY_LANES] == 3_000_001
+    assert max(got[fingerprint.IDENTITY_LANES + 1:]) > 1_499_000

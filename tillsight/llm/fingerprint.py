@@ -7,16 +7,19 @@ adding or removing a paragraph is one vector addition or subtraction
 
 The first ``IDENTITY_LANES`` sums hash whole paragraphs: documents with the
 same paragraphs, and in practice only those, have equal fingerprints.  The
-remaining sums count, for ``3 * SKETCH_LANES`` random bits, how many word
-pairs of the paragraphs have the bit set.  That is a random projection of the
-document's word pairs, from which ``likeness`` estimates their cosine.
+remaining sums count, for ``COUNTERS`` random bits, how many word pairs of the
+paragraphs have the bit set.  That is a random projection of the document's
+word pairs, from which ``likeness`` estimates their cosine.
 
-Null and empty texts are one empty paragraph.  Only column expressions are
-used; nothing is shuffled.
+Texts are read in blocks of ``BLOCK`` words or paragraphs, so very long ones take
+little more memory than their text.  Null and empty texts are one empty
+paragraph.  Only column expressions are used; nothing is shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +27,12 @@ from tillsight.llm.common import let, whole_text
 
 MODULUS = 1 << 60
 IDENTITY_LANES = 4
-SKETCH_LANES = 16
-# Each sketch sum packs three 20-bit counters.
+BLOCK = 1024
+# Within a block, three counters share a long; a block is far too short for one to run into the next.
+_LANES = 16
 _FIELD = 20
 _ONES = 1 | 1 << _FIELD | 1 << 2 * _FIELD
+COUNTERS = 3 * _LANES
 
 
 def _add(a: Column, b: Column) -> Column:
@@ -38,25 +43,47 @@ def _sum(values: Column, lane) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda total, x: _add(total, lane(x)))
 
 
-def _word_pairs(text: Column) -> Column:
-    """Hashes of neighbouring words within each paragraph; a paragraph's last word stands alone."""
-    def pairs(paragraph: Column) -> Column:
-        return let(F.split(paragraph, " "), lambda words: F.transform(
-            words, lambda word, i: F.xxhash64(word, F.get(words, i + 1))))
-    return F.flatten(F.transform(F.split(text, "\n"), lambda p: pairs(p)))
+def _sum_blocks(text: Column, end: str, size: int, summed: Callable[[Column, Column], Column]) -> Column:
+    """Add up ``summed(parts, following)`` over blocks of the text's parts, each of which ends with ``end``.
+
+    ``following`` is the first part of the next block, null after the last one.
+    """
+    blocks = F.regexp_extract_all(text, F.lit(f"(?:[^{end}]*+{end}){{1,{BLOCK}}}+"), F.lit(0))
+
+    def total(found: Column) -> Column:
+        def one(block: Column, i: Column) -> Column:
+            # the end of the last part is no separator
+            parts = F.split(F.left(block, F.length(block) - 1), end)
+            return let(parts, lambda p: summed(p, F.substring_index(F.get(found, i + 1), end, 1)))
+        return F.aggregate(F.transform(found, one), F.array_repeat(F.lit(0).cast("long"), size), lambda a, b: combine(a, b))
+    return let(blocks, total)
+
+
+def _identity(paragraphs: Column, _: Column) -> Column:
+    return F.array(*(_sum(paragraphs, lambda p, k=k: F.xxhash64(F.lit(k), p).bitwiseAND(F.lit(MODULUS - 1)))
+                     for k in range(IDENTITY_LANES)))
+
+
+def _sketch(words: Column, following: Column) -> Column:
+    """The number of word pairs and, for each random bit, of those that have it set.
+
+    A line feed counts as a word: it follows a paragraph's last word and begins no pair.
+    """
+    pairs = F.transform(words, lambda word, i: F.when(word != "\n", F.xxhash64(word, F.coalesce(F.get(words, i + 1), following))))
+
+    def counted(hashes: Column) -> Column:
+        packed = F.array(*(_sum(hashes, lambda h, k=k: F.shiftright(h, k).bitwiseAND(F.lit(_ONES))) for k in range(_LANES)))
+        counters = F.flatten(F.transform(packed, lambda s: F.array(*(
+            F.shiftright(s, _FIELD * i).bitwiseAND(F.lit((1 << _FIELD) - 1)) for i in range(3)))))
+        return F.concat(F.array(F.size(hashes).cast("long")), counters)
+    return let(F.filter(pairs, lambda h: h.isNotNull()), counted)
 
 
 def fingerprint(text: Column) -> Column:
-    """The fingerprint as an array of longs: identity sums, the number of word pairs, sketch sums."""
+    """The fingerprint as an array of longs: identity sums, the number of word pairs, and the counters."""
     text = whole_text(text)
-    identity = let(F.split(text, "\n"), lambda paragraphs: F.array(*(
-        _sum(paragraphs, lambda p, k=k: F.xxhash64(F.lit(k), p).bitwiseAND(F.lit(MODULUS - 1)))
-        for k in range(IDENTITY_LANES))))
-
-    def sketch(pairs: Column) -> Column:
-        return F.array(F.size(pairs).cast("long"), *(
-            _sum(pairs, lambda h, k=k: F.shiftright(h, k).bitwiseAND(F.lit(_ONES))) for k in range(SKETCH_LANES)))
-    return F.concat(identity, let(_word_pairs(text), sketch))
+    return F.concat(_sum_blocks(F.concat(text, F.lit("\n")), "\n", IDENTITY_LANES, _identity),
+                    _sum_blocks(F.concat(F.replace(text, F.lit("\n"), F.lit(" \n ")), F.lit(" \n ")), " ", 1 + COUNTERS, _sketch))
 
 
 def combine(a: Column, b: Column, remove: bool = False) -> Column:
@@ -73,10 +100,7 @@ def likeness(a: Column, b: Column) -> Column:
     """How alike two fingerprinted documents are, from 0 to 1; 1 for equal fingerprints."""
     def counters(print_: Column) -> Column:
         pairs = F.get(print_, F.lit(IDENTITY_LANES))
-        sums = F.slice(print_, IDENTITY_LANES + 2, SKETCH_LANES)
-        fields = F.flatten(F.transform(sums, lambda s: F.array(*(
-            F.shiftright(s, _FIELD * i).bitwiseAND(F.lit((1 << _FIELD) - 1)) for i in range(3)))))
-        return F.transform(fields, lambda c: (c * 2 - pairs).cast("double"))
+        return F.transform(F.slice(print_, IDENTITY_LANES + 2, COUNTERS), lambda c: (c * 2 - pairs).cast("double"))
 
     def dot(x: Column, y: Column) -> Column:
         return F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0), lambda total, v: total + v)

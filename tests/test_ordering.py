@@ -21,7 +21,7 @@ def values(spark):
 def test_exact_quantiles_match_numpy(values):
     pdf, df = values
     probs = [0.0, 0.25, 0.5, 0.9, 0.99, 1.0]
-    got = ordering.exact_quantiles(df, "v", probs, ["g"], tiebreak=["id"]).collect()
+    got = ordering.exact_quantiles(df, "v", probs, ["g"]).collect()
     for r in got:
         ref = np.quantile(pdf[pdf.g == r["g"]].v, r["p"])
         assert r["value"] == pytest.approx(ref, rel=1e-12, abs=1e-12)
@@ -49,3 +49,38 @@ def test_mid_ranks_match_pandas(values):
     ref = pdf.assign(r=pdf.groupby("g").v.rank(method="average"))
     m = got.merge(ref, on="id")
     assert np.allclose(m["rank"], m["r"])
+
+
+def test_quantiles_sort_only_what_a_sketch_brackets(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    v = np.concatenate([rng.normal(size=30_000), np.full(15_000, 0.25), [-np.inf, np.inf]])
+    df = spark.createDataFrame(pd.DataFrame({"v": v})).repartition(9)
+    sorted_rows, order = [], ordering.ordered_positions
+
+    def counted(rows, *args, **kwargs):
+        sorted_rows.append(rows.count())
+        return order(rows, *args, **kwargs)
+    monkeypatch.setattr(ordering, "ordered_positions", counted)
+    probs = [0.001, 0.25, 0.5, 0.6, 0.9, 0.999]
+    got = ordering.exact_quantile_values(df, "v", probs)
+    whole = {r["p"]: r["value"] for r in ordering.exact_quantiles(df, "v", probs, accuracy=500).collect()}
+    for p in probs:
+        assert got[p] == whole[p] == pytest.approx(np.quantile(v, p), rel=1e-12)
+    assert sorted_rows[0] < len(v) / 50
+
+
+def test_mid_ranks_of_a_value_that_fills_several_partitions(spark):
+    v = np.concatenate([np.full(6000, 2.0), np.arange(1500) % 40 / 10, np.full(1500, 3.9)])
+    pdf = pd.DataFrame({"id": np.arange(len(v)), "g": np.where(np.arange(len(v)) % 9 == 0, "b", "a"), "v": v})
+    df = spark.createDataFrame(pdf).repartition(5)
+    # keeps Spark from joining small partitions
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        parts = ordering.ordered_positions(df, ["v"], ["g"], tiebreak=["id"], partition_col="part")
+        assert parts.where("g = 'a' and v = 2").select("part").distinct().count() > 2
+        ranks = ordering.mid_ranks(df, "v", ["g"]).toPandas()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    got = ranks.merge(pdf.assign(r=pdf.groupby("g").v.rank(method="average")), on="id")
+    assert len(got) == len(pdf)
+    assert (got["rank"] == got["r"]).all()

@@ -69,6 +69,16 @@ def test_gap_statistic_finds_three_groups(spark):
     assert table["logW"][2] == pytest.approx(np.log(sum(groups)))
 
 
+def test_gap_statistic_on_all_pairs_of_the_reference_sets(spark):
+    x = np.random.default_rng(5).normal(size=(1500, 2))
+    df = spark.createDataFrame(pd.DataFrame({"id": np.arange(1500), "PC1": x[:, 0], "PC2": x[:, 1]}))
+    table = stability.gap_statistic(df, COLS, k_max=2, b=2, starts=1, max_iter=5, all_pairs=True)
+    sets = stability.reference_sets(df, COLS, 2, 1).where("dataset > 0").toPandas()
+    log_w = [np.log(np.sqrt(((y[:, None] - y[None]) ** 2).sum(2)).sum() / 4 / 1500) for _, y in
+             ((ds, rows[COLS].to_numpy()) for ds, rows in sets.groupby("dataset"))]
+    assert table["E_logW"][0] == pytest.approx(np.mean(log_w), rel=1e-9)
+
+
 def test_partial_sums_do_not_grow_with_batches(spark, labelled):
     pdf, _, df = labelled
     run = kmeans.make_runs([3], 4)

@@ -99,7 +99,7 @@ def finish_features(measures: DataFrame, snapshot, price_cap: float) -> DataFram
 def price_cap_of(measures: DataFrame, q: float = 0.99) -> float | None:
     """Linearly interpolated ``q`` quantile of AvgUnitPrice over customers (exact)."""
     prices = measures.select("CustomerID", safe_ratio("GrossMonetary", "TotalQuantity").alias("AvgUnitPrice"))
-    return exact_quantile_values(prices, "AvgUnitPrice", [q], tiebreak=["CustomerID"]).get(round(q, 12))
+    return exact_quantile_values(prices, "AvgUnitPrice", [q]).get(round(q, 12))
 
 
 def customer_features(sales: DataFrame, cancellations: DataFrame, winsor_q: float = 0.99,

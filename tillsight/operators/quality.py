@@ -204,18 +204,16 @@ def _side_by_side(*frames: DataFrame) -> DataFrame:
     return out.drop("_one")
 
 
-def describe_columns(df: DataFrame, cols: Sequence[str], probs=(0.25, 0.5, 0.75, 0.9, 0.99),
-                     id_col: str | None = "CustomerID") -> DataFrame:
+def describe_columns(df: DataFrame, cols: Sequence[str], probs=(0.25, 0.5, 0.75, 0.9, 0.99)) -> DataFrame:
     """Count, mean, sample sd, min, exact interpolated quantiles and max per column."""
     stack = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v"))
                                 for c in cols])).alias("s")
-    keep = [F.col(id_col)] if id_col else []
-    long = df.select(*keep, stack).select(*( [id_col] if id_col else []), "s.*")
+    long = df.select(stack).select("s.*")
     long = long.where(F.col("v").isNotNull() & ~F.isnan("v"))
     moments = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("sd"),
         F.min("v").alias("min"), F.max("v").alias("max"))
-    q = exact_quantiles(long, "v", probs, ["column_name"], tiebreak=[id_col] if id_col else ())
+    q = exact_quantiles(long, "v", probs, ["column_name"])
     names = {p: f"p{int(round(p * 100))}" for p in probs}
     wide = q.groupBy("column_name").agg(*[F.max(F.when(F.abs(F.col("p") - p) < 1e-12, F.col("value"))).alias(n)
                                           for p, n in names.items()])

@@ -10,19 +10,19 @@ from pyspark.sql import functions as F
 from tillsight.operators.ordering import exact_quantiles
 
 
-def _median_by(df: DataFrame, group: str, cols: Sequence[str], id_col: str = "CustomerID") -> DataFrame:
+def _median_by(df: DataFrame, group: str, cols: Sequence[str]) -> DataFrame:
     """Exact medians (mean of the two middle values) per group, one column per input column."""
-    long = df.select(group, id_col, F.explode(F.array(*[
+    long = df.select(group, F.explode(F.array(*[
         F.struct(F.lit(c).alias("_f"), F.col(c).cast("double").alias("_x")) for c in cols])).alias("s")
-    ).select(group, id_col, "s._f", "s._x")
-    q = exact_quantiles(long, "_x", [0.5], [group, "_f"], tiebreak=[id_col])
+    ).select(group, "s._f", "s._x")
+    q = exact_quantiles(long, "_x", [0.5], [group, "_f"])
     return q.groupBy(group).agg(*[F.max(F.when(F.col("_f") == c, F.col("value"))).alias(c) for c in cols])
 
 
 def label_map(assign: DataFrame, features: DataFrame, id_col: str = "CustomerID") -> DataFrame:
     """raw_cluster -> letter, by descending median NetMonetary (ties by raw number)."""
     joined = assign.select(id_col, "raw_cluster").join(features.select(id_col, "NetMonetary"), id_col)
-    med = _median_by(joined, "raw_cluster", ["NetMonetary"], id_col).withColumnRenamed("NetMonetary", "median_net")
+    med = _median_by(joined, "raw_cluster", ["NetMonetary"]).withColumnRenamed("NetMonetary", "median_net")
     sizes = joined.groupBy("raw_cluster").agg(F.count(F.lit(1)).alias("customers"))
     # k rows: a global window over them is cheap
     w = Window.orderBy(F.col("median_net").desc(), F.col("raw_cluster").asc())
@@ -114,7 +114,7 @@ def segment_boxplots(cust: DataFrame, cols: Sequence[str] = BOX_FEATURES) -> Dat
     long = cust.select("cluster", "CustomerID", F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("v")) for c in cols])).alias("s")
     ).select("cluster", "CustomerID", "s.feature", "s.v").where(F.col("v").isNotNull() & ~F.isnan("v"))
-    q = exact_quantiles(long, "v", [0.25, 0.5, 0.75], ["cluster", "feature"], tiebreak=["CustomerID"])
+    q = exact_quantiles(long, "v", [0.25, 0.5, 0.75], ["cluster", "feature"])
     wide = q.groupBy("cluster", "feature").agg(
         F.max(F.when(F.col("p") == 0.25, F.col("value"))).alias("q1"),
         F.max(F.when(F.col("p") == 0.5, F.col("value"))).alias("median"),

@@ -183,7 +183,7 @@ def pc1_histogram(spark: SparkSession, data_dir: str, bins: int = 60) -> DataFra
 def pc1_tail_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact interpolated upper quantiles of PC1."""
     s = scores(Workspace.of(spark, data_dir))
-    q = exact_quantiles(s, "PC1", [0.5, 0.75, 0.9, 0.95, 0.99, 1.0], tiebreak=["CustomerID"])
+    q = exact_quantiles(s, "PC1", [0.5, 0.75, 0.9, 0.95, 0.99, 1.0])
     return q.select("p", "value")
 
 

@@ -27,6 +27,15 @@ def test_only_days_that_gain_lines_are_written(spark, tmp_path):
     assert third.read().where("delivery = 2").count() == 1
 
 
+def test_only_days_in_both_tables_are_compared(spark, tmp_path, monkeypatch):
+    table = history.start_history(spark.createDataFrame([_line(0, 1), _line(1, 1)], INVOICE_LINES), str(tmp_path))
+    dealt = []
+    monkeypatch.setattr(history, "deal", lambda rows, *how, deal=history.deal: dealt.append(rows.count()) or deal(rows, *how))
+    merged = history.merge_delivery(table, spark.createDataFrame([_line(1, 1), *(_line(d, n) for d in (2, 3) for n in range(5))], INVOICE_LINES))
+    assert dealt == [2, 10]    # the day that both hold, then the days that gain lines
+    assert merged.read().count() == 12
+
+
 def test_returns_are_matched_first_come_first_served(spark):
     random.seed(3)
     moves = [(random.randrange(3), random.choice(["A", "B", None]), START + dt.timedelta(days=random.randrange(12)), random.choice([-3, -2, -1, 1, 2, 4]),

@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.operators.cleaning import dedupe_lines
-from tillsight.operators.export import new_lines
-from tillsight.sources.parts import PartedTable
+from tillsight.sources.parts import TASK, PartedTable, deal
 from tillsight.sources.schemas import LINE_COLUMNS
 
 
@@ -16,9 +14,14 @@ def day_of_line() -> Column:
     return F.coalesce(F.to_date("InvoiceDate").cast("string"), F.lit("none"))
 
 
+def _once(lines: DataFrame) -> DataFrame:
+    """Each distinct line with the first ``delivery`` that brought it, lying by day."""
+    return deal(lines, day_of_line(), "InvoiceNo").groupBy(TASK, *LINE_COLUMNS).agg(F.min("delivery").alias("delivery")).drop(TASK)
+
+
 def start_history(lines: DataFrame, path: str) -> PartedTable:
     """A new line history, one row per distinct line; ``delivery`` is the number of the merge that brought it."""
-    return PartedTable.create(dedupe_lines(lines.select(*LINE_COLUMNS)).withColumn("delivery", F.lit(0)), day_of_line(), path)
+    return PartedTable.create(_once(lines.select(*LINE_COLUMNS, F.lit(0).alias("delivery"))), day_of_line(), path, dealt=True)
 
 
 def merge_delivery(history: PartedTable, lines: DataFrame) -> PartedTable:
@@ -26,18 +29,20 @@ def merge_delivery(history: PartedTable, lines: DataFrame) -> PartedTable:
 
     Only days of the delivery are read, and only days that gain lines are written; if none do, the history is returned as it is.
     """
-    lines = dedupe_lines(lines.select(*LINE_COLUMNS))
-    days = [r["day"] for r in lines.select(day_of_line().alias("day")).distinct().collect()]
-    fresh = new_lines(lines, history.read(days)).persist()
-    try:
-        gaining = [r["day"] for r in fresh.select(day_of_line().alias("day")).distinct().collect()]
-        if not gaining:
-            return history
-        number = history.read().agg(F.coalesce(F.max("delivery"), F.lit(0))).first()[0] + 1
-        grown = history.read(gaining).unionByName(fresh.withColumn("delivery", F.lit(number)))
-        return history.replace(grown, day_of_line(), gaining)
-    finally:
-        fresh.unpersist()
+    number = history.read().agg(F.coalesce(F.max("delivery"), F.lit(0))).first()[0] + 1
+    lines = lines.select(*LINE_COLUMNS, F.lit(number).alias("delivery"))
+    days = {r["day"] for r in lines.select(day_of_line().alias("day")).distinct().collect()}
+
+    def together(chosen: set) -> DataFrame:
+        return _once(history.read(chosen).unionByName(lines.where(day_of_line().isin(list(chosen)))))
+
+    # a day that the history lacks gains all its lines; only the others have to be compared
+    shared = days & set(history.commits)
+    gaining = days - shared
+    if shared:
+        fresh = together(shared).where(F.col("delivery") == number)
+        gaining |= {r["day"] for r in fresh.select(day_of_line().alias("day")).distinct().collect()}
+    return history.replace(together(gaining), day_of_line(), gaining, dealt=True) if gaining else history
 
 
 def cohort_retention(sales: DataFrame) -> DataFrame:

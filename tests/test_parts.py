@@ -6,9 +6,12 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from tillsight.operators import cleaning
 from tillsight.plans import data, ingest, model
 from tillsight.plans.workspace import _WORKSPACES, Workspace
-from tillsight.sources.parts import PartedTable, hash_bucket
+from tillsight.sources import parts
+from tillsight.sources.parts import TASK, PartedTable, deal, hash_bucket
+from tillsight.sources.schemas import INVOICE_LINES
 from tillsight.sources.stages import read_stage
 
 
@@ -27,6 +30,26 @@ def test_only_replaced_parts_are_written(spark, tmp_path):
     assert PartedTable.open(spark, str(tmp_path)).read().columns == ["id", "v"] and empty.read().isEmpty()
 
 
+def test_a_large_part_is_dealt_to_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(parts, "MIN_TASK_ROWS", 100)
+    monkeypatch.setattr(parts, "MAX_TASK_ROWS", 100)
+    # part 0 has 1,000 rows, parts 1 to 20 have 10 each
+    rows = spark.range(1200).select("id", F.expr("if(id < 1000, 0, 1 + id div 2 % 20)").alias("p"), F.expr("id div 2").alias("pair"))
+    dealt = deal(rows, F.col("p"), "pair").withColumn("at", F.spark_partition_id()).toPandas()
+    assert sorted(dealt["id"]) == list(range(1200)) and (dealt["at"] == dealt[TASK]).all()
+    assert dealt.groupby("pair")["at"].nunique().max() == 1                              # rows alike meet
+    assert dealt.loc[dealt["p"] == 0, "at"].nunique() == 10 and dealt["at"].value_counts().max() < 200
+    assert dealt.loc[dealt["p"] > 0, "at"].nunique() <= 3                                # small parts share tasks
+
+
+def test_lines_are_shuffled_once_to_be_cleaned_and_laid_out(spark, monkeypatch):
+    monkeypatch.setattr(parts, "MIN_TASK_ROWS", 1)
+    line = {"InvoiceNo": "1", "StockCode": "A", "Quantity": 1, "UnitPrice": 1.0, "Country": "X"}
+    lines = spark.createDataFrame([line | {"CustomerID": c} for c in range(40)], INVOICE_LINES)
+    plan = cleaning.classify_lines(lines, ["POST"], hash_bucket("CustomerID", 16))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("shufflepartitionidpassthrough") == 1 and "hashpartitioning" not in plan
+
+
 @pytest.fixture
 def small_export(spark, data_root, tmp_path):
     """A folder whose export holds the lines of three customers only."""

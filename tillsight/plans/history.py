@@ -30,7 +30,7 @@ def merge_invoice_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _cleaned_history(ws: Workspace) -> DataFrame:
     return ws.stage("history_lines", lambda: cleaning.classify_lines(
-        _archive(ws).select(*LINE_COLUMNS).unionByName(ws.raw_lines().select(*LINE_COLUMNS)), ws.codes()))
+        _archive(ws).select(*LINE_COLUMNS).unionByName(ws.raw_lines().select(*LINE_COLUMNS)), ws.codes(), ws.bucket()))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tillsight.operators import hierarchy, kmeans, silhouette, stability
 
@@ -57,6 +58,11 @@ def test_pair_distances(labelled):
                 assert r["dsum"] / r["pairs"] == pytest.approx(d[np.ix_(own, own)].sum() / own.sum() / (own.sum() - 1), rel=0.15)
 
 
+def test_block_pairs_do_not_grow_with_the_pairs_of_points(spark):
+    points = spark.range(6000).select("id", F.lit(0).alias("dataset"), *[F.rand(i).alias(c) for i, c in enumerate(COLS)], F.lit(0).alias("a"))
+    assert silhouette._block_pairs(points, points, COLS, ["a"], 16).count() == silhouette.BLOCK_PAIRS
+
+
 def test_gap_statistic_finds_three_groups(spark):
     rng = np.random.default_rng(2)
     x = np.concatenate([rng.normal(c, 0.3, (40, 2)) for c in ((0, 0), (6, 0), (0, 6))])

@@ -141,3 +141,20 @@ def test_agreement_counts_all_pairs(spark):
     table = sg.contingency(left, right, "x", "y")
     assert sg.adjusted_rand(table) == pytest.approx(ari(a, b))
     assert sum(r["n"] for r in table.collect()) == 60
+
+
+def test_sums_of_resampled_runs_match_plain_loops():
+    rng = np.random.default_rng(4)
+    x, ids = np.round(rng.normal(size=(500, 3)), 1), np.arange(500)
+    resamples, centroids = np.array([-1, 2, 2, 0]), rng.normal(size=(4, 3, 3))
+    centroids[1, 2] = centroids[1, 0]      # a tie goes to the first cluster
+    groups = [{"k": 3, "datasets": np.zeros(4, int), "resamples": resamples, "c": centroids}]
+    counts, sse, sums = np.zeros((4, 3), np.int64), np.zeros((4, 3)), np.zeros((4, 3, 3))
+    km._add_batch([(counts, sse, sums)], x, ids, 0, groups, 1)
+    for r, b in enumerate(resamples):
+        own = x if b < 0 else x[km.in_resample(ids, 1, int(b))]
+        dist = ((own[:, None] - centroids[r][None]) ** 2).sum(2)
+        for j in range(3):
+            mine = dist.argmin(1) == j
+            assert counts[r, j] == mine.sum()
+            assert np.allclose(sums[r, j], own[mine].sum(0)) and np.isclose(sse[r, j], dist[mine, j].sum())

@@ -1,5 +1,7 @@
 """Silhouettes, distance sums, resamples and the gap statistic against brute force."""
 
+import time
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -63,6 +65,33 @@ def test_block_pairs_do_not_grow_with_the_pairs_of_points(spark):
     assert silhouette._block_pairs(points, points, COLS, ["a"], 16).count() == silhouette.BLOCK_PAIRS
 
 
+def test_distance_sums_far_from_the_origin():
+    rng = np.random.default_rng(5)
+    x2 = rng.normal(size=(900, 3)) + 1e4
+    x, labels = np.concatenate([x2[:300], x2[:300]]), rng.integers(0, 3, (900, 2))
+    d = np.sqrt(((x[:, None] - x2[None]) ** 2).sum(2))
+    expected = np.column_stack([d[:, labels[:, i] == c].sum(1) for i in (0, 1) for c in range(3)])
+    np.testing.assert_allclose(silhouette._cluster_sums(x, x2, labels, [3, 3]), expected, rtol=1e-12)
+    copies = np.repeat(x2[:1], 5, axis=0)
+    assert not silhouette._cluster_sums(copies, copies, np.zeros((5, 1), int), [1]).any()
+
+
+def test_distance_sums_cost_about_as_much_as_their_square_roots():
+    rng = np.random.default_rng(6)
+    x, labels, tile = rng.normal(size=(4096, 3)), np.sort(rng.integers(0, 3, (4096, 1)), axis=0), rng.random((256, 256))
+
+    def seconds(run):
+        times = []
+        for _ in range(5):
+            began = time.process_time()
+            run()
+            times.append(time.process_time() - began)
+        return min(times)
+
+    roots = seconds(lambda: [np.sqrt(tile) for _ in range((len(x) // len(tile)) ** 2)])
+    assert seconds(lambda: silhouette._cluster_sums(x, x, labels, [3])) < 2 * roots
+
+
 def test_gap_statistic_finds_three_groups(spark):
     rng = np.random.default_rng(2)
     x = np.concatenate([rng.normal(c, 0.3, (40, 2)) for c in ((0, 0), (6, 0), (0, 6))])

@@ -46,6 +46,20 @@ def blob_points(spark):
     return x, truth, spark.createDataFrame(pdf)
 
 
+def test_equally_near_centroids_leave_a_point_to_the_first():
+    rng = np.random.default_rng(4)
+    x, c = rng.normal(size=(5000, 3)), rng.normal(size=(40, 4, 3))
+    c[::2, 3], c[::3, 2] = c[::2, 1], c[::3, 0]
+    totals = [(np.zeros((40, 4), np.int64), np.zeros((40, 4)), np.zeros((40, 4, 3)))]
+    km._add_batch(totals, x, np.arange(5000), 0, [{"k": 4, "datasets": np.zeros(40, int), "resamples": np.full(40, -1), "c": c}], 1)
+    for run in range(40):
+        d = ((x[:, None] - c[run]) ** 2).sum(2)
+        lab = d.argmin(1)
+        assert totals[0][0][run].tolist() == np.bincount(lab, minlength=4).tolist()
+        np.testing.assert_allclose(totals[0][1][run], np.bincount(lab, d.min(1), 4), atol=1e-8)
+        np.testing.assert_allclose(totals[0][2][run], [x[lab == j].sum(0) for j in range(4)], atol=1e-8)
+
+
 def test_kmeans_recovers_blobs_and_matches_numpy(blob_points):
     x, truth, df = blob_points
     cols = ["PC1", "PC2", "PC3"]

@@ -5,7 +5,9 @@ import random
 
 from pyspark.sql import functions as F
 
-from tillsight.operators import history
+from tillsight.operators import cleaning, history
+from tillsight.sources import parts
+from tillsight.sources.parts import TASK, hash_bucket
 from tillsight.sources.schemas import INVOICE_LINES
 
 START = dt.datetime(2024, 1, 1, 9)
@@ -57,3 +59,18 @@ def test_returns_are_matched_first_come_first_served(spark):
     assert len(rows) == len(expected)
     for row in rows:
         assert all(abs(a - b) < 1e-9 for a, b in zip(row[3:], expected[tuple(row[:3])])), row
+
+
+def test_returns_are_matched_in_the_shuffle_that_cleans_the_lines(spark, monkeypatch):
+    monkeypatch.setattr(parts, "MIN_TASK_ROWS", 1)
+    random.seed(4)
+    lines = spark.createDataFrame([_line(random.randrange(9), f"{'C' if sign < 0 else ''}{n}", CustomerID=n % 4, StockCode=random.choice(["A", "B", None]),
+                                         Quantity=sign * random.randint(1, 3), UnitPrice=2.0)
+                                   for n in range(200) for sign in random.choice([(1,), (-1,), (1, 1, -1)])], INVOICE_LINES)
+    plain = cleaning.classify_lines(lines, ["POST"])
+    expected = history.reconcile_returns(cleaning.sales_from_classified(plain), cleaning.cancellations_from_classified(plain)).collect()
+    dealt = cleaning.classify_lines(lines, ["POST"], hash_bucket("CustomerID", 16), "StockCode", keep_task=True)
+    matched = history.match_returns(dealt.withColumn("Amount", F.col("Quantity") * F.col("UnitPrice")), TASK)
+    plan = matched._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("shufflepartitionidpassthrough") == 1 and "hashpartitioning" not in plan
+    assert sorted(map(str, matched.collect())) == sorted(map(str, expected)) and expected

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.operators.cleaning import KIND_CANCELLATION, KIND_SALE
 from tillsight.sources.parts import TASK, PartedTable, deal
 from tillsight.sources.schemas import LINE_COLUMNS
 
+MOVE_COLUMNS = ("CustomerID", "StockCode", "InvoiceDate", "Quantity", "Amount")
+
 
 def day_of_line() -> Column:
     """The part of the history that holds a line: its day."""
@@ -63,18 +66,30 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
 
 
 def reconcile_returns(sales: DataFrame, cancellations: DataFrame) -> DataFrame:
-    """Cancelled units matched to earlier purchases of the same customer and product, first come first served.
+    """Cancelled units matched to earlier purchases of the same customer and product, first come first served."""
+    lines = (sales.select(*MOVE_COLUMNS, F.lit(KIND_SALE).alias("kind"))
+             .unionAll(cancellations.select(*MOVE_COLUMNS, F.lit(KIND_CANCELLATION).alias("kind"))))
+    return match_returns(lines)
+
+
+def match_returns(lines: DataFrame, *together: str) -> DataFrame:
+    """``reconcile_returns`` over sale and cancellation lines in one table, told apart by ``kind``.
 
     With S and C the units sold and cancelled up to a time, the units matched up to it are C plus the least value
     that S - C has had so far, where that is negative.  So running sums and a running minimum are enough.
+
+    Where all lines of a customer and product already lie in one task, ``together`` names the column with
+    its number, and nothing is shuffled.
     """
     key = ["CustomerID", "StockCode", "InvoiceDate"]
-    value = F.when(F.isnan("Amount"), 0.0).otherwise(F.abs("Amount"))
-    moves = (sales.select(*key, F.col("Quantity").alias("sold"), F.lit(None).cast("long").alias("cancelled"), F.lit(0.0).alias("value"))
-             .unionAll(cancellations.where("Quantity < 0").select(*key, F.lit(0).cast("long"), -F.col("Quantity"), F.coalesce(value, F.lit(0.0))))
-             .groupBy(*key).agg(*(F.sum(c).alias(c) for c in ("sold", "cancelled", "value"))))
-    so_far = Window.partitionBy("CustomerID", "StockCode").orderBy("InvoiceDate").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    in_order = Window.partitionBy("CustomerID", "StockCode").orderBy("InvoiceDate")
+    cancelled = F.col("kind") == KIND_CANCELLATION
+    value = F.when(F.isnan("Amount"), 0.0).otherwise(F.coalesce(F.abs("Amount"), F.lit(0.0)))
+    moves = (lines.where((F.col("kind") == KIND_SALE) | (cancelled & (F.col("Quantity") < 0)))
+             .groupBy(*together, *key).agg(F.sum(F.when(cancelled, 0).otherwise(F.col("Quantity"))).alias("sold"),
+                                           F.sum(F.when(cancelled, -F.col("Quantity"))).alias("cancelled"),
+                                           F.sum(F.when(cancelled, value).otherwise(0.0)).alias("value")))
+    so_far = Window.partitionBy(*together, "CustomerID", "StockCode").orderBy("InvoiceDate").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_order = Window.partitionBy(*together, "CustomerID", "StockCode").orderBy("InvoiceDate")
     all_cancelled = F.coalesce(F.sum("cancelled").over(so_far), F.lit(0))
     summed = moves.withColumn("all_cancelled", all_cancelled).withColumn("held", F.sum("sold").over(so_far) - F.col("all_cancelled"))
     matched = summed.withColumn("all_matched", F.col("all_cancelled") + F.least(F.lit(0), F.min("held").over(so_far)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillsight.operators import cleaning, history
 from tillsight.plans.workspace import Workspace
-from tillsight.sources.parts import PartedTable
+from tillsight.sources.parts import TASK, PartedTable
 from tillsight.sources.schemas import LINE_COLUMNS
 from tillsight.sources.tables import read_invoice_lines, table_path
 
@@ -28,9 +28,12 @@ def merge_invoice_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.read().select(*LINE_COLUMNS, (F.col("delivery") > 0).alias("added"))
 
 
+def _all_lines(ws: Workspace) -> DataFrame:
+    return _archive(ws).select(*LINE_COLUMNS).unionByName(ws.raw_lines().select(*LINE_COLUMNS))
+
+
 def _cleaned_history(ws: Workspace) -> DataFrame:
-    return ws.stage("history_lines", lambda: cleaning.classify_lines(
-        _archive(ws).select(*LINE_COLUMNS).unionByName(ws.raw_lines().select(*LINE_COLUMNS)), ws.codes(), ws.bucket()))
+    return ws.stage("history_lines", lambda: cleaning.classify_lines(_all_lines(ws), ws.codes(), ws.bucket()))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,5 +44,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancelled units matched to earlier purchases, to find returns without a sale."""
-    lines = _cleaned_history(Workspace.of(spark, data_dir))
-    return history.reconcile_returns(cleaning.sales_from_classified(lines), cleaning.cancellations_from_classified(lines))
+    ws = Workspace.of(spark, data_dir)
+    # dealt by customer and product, so that cleaning and matching share one shuffle
+    lines = cleaning.classify_lines(_all_lines(ws), ws.codes(), ws.bucket(), "StockCode", keep_task=True)
+    return history.match_returns(lines.withColumn("Amount", F.col("Quantity") * F.col("UnitPrice")), TASK)

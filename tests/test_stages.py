@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillsight.operators import cleaning, features
+from tillsight.plans.workspace import Workspace
 from tillsight.sources.stages import read_stage, write_stage
 
 from test_edge_fixture import ROWS
@@ -34,3 +35,13 @@ def test_broken_stage_is_refused(spark, tmp_path, stage_frames):
     write_stage(sales.withColumn("Quantity", -F.col("Quantity")), path)
     with pytest.raises(ValueError):
         read_stage(spark, path, "sales")
+
+
+def test_jobs_size_tasks_for_packed_lines(spark, sf001):
+    fresh, tuned = spark.newSession(), spark.newSession()
+    tuned.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    for session in (fresh, tuned):
+        Workspace.of(session, sf001)
+        assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
+    assert fresh.conf.get("spark.sql.files.maxPartitionBytes") == "24m"
+    assert tuned.conf.get("spark.sql.files.maxPartitionBytes") == "1m"      # the session's own size stays

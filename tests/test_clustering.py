@@ -3,10 +3,12 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tillsight.operators import hierarchy as hc
 from tillsight.operators import kmeans as km
 from tillsight.operators import segments as sg
+from tillsight.operators import silhouette as sil
 
 
 def blobs(n_per=60, seed=3):
@@ -172,3 +174,10 @@ def test_sums_of_resampled_runs_match_plain_loops():
             mine = dist.argmin(1) == j
             assert counts[r, j] == mine.sum()
             assert np.allclose(sums[r, j], own[mine].sum(0)) and np.isclose(sse[r, j], dist[mine, j].sum())
+
+
+def test_blocks_are_shuffled_once_to_be_paired(spark):
+    points = spark.range(100).select("id", F.lit(0).alias("dataset"), F.col("id").cast("double").alias("x"), F.lit(0).alias("label"))
+    plan = sil._block_pairs(points, points, ["x"], ["label"], 10)._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line.split("Exchange")[0].strip(" :+-") == "" and "Exchange hash" in line for line in plan.splitlines()]
+    assert plan.count("REPARTITION_BY_NUM") == 2 and not any(a and b for a, b in zip(exchanges, exchanges[1:]))

@@ -2,6 +2,7 @@
 
 import os
 import shutil
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,6 +31,17 @@ def test_only_replaced_parts_are_written(spark, tmp_path):
     assert PartedTable.open(spark, str(tmp_path)).read().columns == ["id", "v"] and empty.read().isEmpty()
 
 
+def test_added_rows_leave_the_others_in_place(spark, tmp_path):
+    part = hash_bucket("id", 4)
+    first = PartedTable.create(spark.range(100), part, str(tmp_path))
+    second = first.add(spark.range(100, 110), part)
+    assert sorted(r.id for r in second.read().collect()) == list(range(110)) and first.read().count() == 100
+    assert set(first.read().inputFiles()) < set(second.read().inputFiles())
+    assert PartedTable.open(spark, str(tmp_path)) == second
+    third = second.replace(second.read(["1"]).where("id < 100"), part, ["1"])
+    assert third.read(["1"]).where("id >= 100").isEmpty() and third.read(["0", "2", "3"]).count() == second.read(["0", "2", "3"]).count()
+
+
 def test_a_large_part_is_dealt_to_several_tasks(spark, monkeypatch):
     monkeypatch.setattr(parts, "MIN_TASK_ROWS", 100)
     monkeypatch.setattr(parts, "MAX_TASK_ROWS", 100)
@@ -77,6 +89,19 @@ def test_refresh_leaves_other_buckets_alone(spark, small_export):
     assert sorted(map(str, data.customer_features(spark, small_export).collect())) == sorted(map(str, features.collect()))
 
 
+def test_refresh_keeps_old_lines_in_place_and_merges_those_that_become_equal(spark, small_export):
+    ws = Workspace.of(spark, small_export).refreshed()
+    # made-up lines: the first equals an old one once its missing description is filled
+    line = {"InvoiceNo": "9", "StockCode": "A", "Quantity": 1, "InvoiceDate": datetime(2011, 1, 1), "UnitPrice": 1.0, "Country": "X"}
+    old = [line | {"CustomerID": c, "Description": "Unknown Product"} for c in (1, 2)]
+    new = [line | {"CustomerID": 1, "Description": None}, line | {"CustomerID": 2, "Description": "Lamp"}]
+    ws.base.raw_lines = lambda: spark.createDataFrame(old, INVOICE_LINES)
+    ws.appended = lambda: spark.createDataFrame(new, INVOICE_LINES)
+    rows = ws.classified_lines().select("CustomerID", "Description", "_copies").collect()
+    assert sorted(map(tuple, rows)) == [(1, "Unknown Product", 2), (2, "Lamp", 1), (2, "Unknown Product", 1)]
+    assert len(set(ws.base.classified_lines().inputFiles()) & set(ws.classified_lines().inputFiles())) == 1
+
+
 def test_a_later_session_uses_the_store(spark, small_export, tmp_path):
     store = str(tmp_path / "store")
     Workspace.configure(spark, small_export, store=store)

@@ -1,13 +1,18 @@
 """Silhouettes, distance sums, resamples and the gap statistic against brute force."""
 
 import time
+from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tillsight.config import DEFAULT_PARAMS
 from tillsight.operators import hierarchy, kmeans, silhouette, stability
+from tillsight.plans import segmentation, validation
+from tillsight.plans.workspace import Workspace
 
 COLS = ["PC1", "PC2"]
 
@@ -165,3 +170,29 @@ def test_cells_stay_small_beside_outliers(spark):
     for linkage in hierarchy.LINKAGES:  # exact linkage of all points, where single points merge last
         exact = hierarchy.cut(hierarchy.nn_chain(x, np.ones(len(x)), linkage), len(x), 6)
         assert (found[linkage] - 1 == exact).all()
+
+
+def test_fits_of_a_model_share_their_passes(spark, tmp_path, monkeypatch):
+    rng = np.random.default_rng(3)
+    xy = rng.normal(size=(300, 2)) + np.repeat([[0, 0], [6, 1], [2, 9]], 100, axis=0)
+    scores = spark.createDataFrame(pd.DataFrame(xy, columns=["PC1", "PC2"]).assign(CustomerID=np.arange(300)))
+    params = replace(DEFAULT_PARAMS, k=3, starts=4, bootstrap_b=3)
+
+    def workspace() -> Workspace:
+        ws = Workspace(spark, str(tmp_path), params)
+        ws.value("pca_model", lambda: SimpleNamespace(n_keep=2))
+        ws.stage("pc_scores", lambda: scores)
+        return ws
+
+    fitted = []
+    monkeypatch.setattr(kmeans, "lloyd", lambda *args, _lloyd=kmeans.lloyd, **kwargs: fitted.append(1) or _lloyd(*args, **kwargs))
+    together, apart = workspace(), workspace()
+    validation.fit_all(together)
+    fits = [segmentation.Fit((2, 3)), segmentation.Fit((3,), scaled=True), validation.bootstrap_fit(together)]
+    found = segmentation.best_fits(together, *fits)
+    assert len(fitted) == 1
+    for fit in fits:
+        alone = segmentation.best_fits(apart, fit)[fit]
+        assert found[fit].keys() == alone.keys() == {(b, k) for b in fit.resamples for k in fit.ks}
+        for key, run in alone.items():
+            assert np.allclose(found[fit][key].centroids, run.centroids) and np.isclose(found[fit][key].wcss, run.wcss)
